@@ -91,9 +91,15 @@ def split_fields(line: str | Column, sep: str, types: Iterable[tuple[str, str]])
 
 
 def safe_ratio(num: str | Column, den: str | Column, scale: int | None = None) -> Column:
-    """True division that gives NULL for a NULL part or a zero divisor; optional half-up rounding."""
-    ratio = F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-    return F.round(ratio, scale) if scale is not None else ratio
+    """True division that gives NULL for a NULL part or a zero divisor; optional half-up rounding.
+
+    With ``scale`` the quotient of the two integers is taken in decimal arithmetic and rounded
+    half-up there, so ties such as 0.145 round up exactly as written.
+    """
+    if scale is None:
+        return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+    exact = F.try_divide(_col(num).cast("decimal(20,0)"), _col(den).cast("decimal(20,0)"))
+    return F.round(exact, scale).cast("double")
 
 
 def epoch_ms_to_utc(ms: str | Column) -> Column:
