@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -57,12 +58,34 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+JSON_COLUMNS = ("line",)
+
+
+def _canonical_json(text):
+    if text is None:
+        return None
+    try:
+        return json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+    except ValueError:
+        return text
+
+
+def _rows(raw_rows, names) -> list[tuple]:
+    json_at = {i for i, n in enumerate(names) if n in JSON_COLUMNS}
+    out = []
+    for r in raw_rows:
+        out.append(tuple(_norm(_canonical_json(x) if i in json_at else x) for i, x in enumerate(r)))
+    return sorted(out, key=_key)
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+    return _rows(df.collect(), df.columns)
 
 
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+    cur = con.execute(sql)
+    names = [c[0] for c in cur.description]
+    return _rows(cur.fetchall(), names)
 
 
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
