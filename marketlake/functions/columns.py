@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,12 @@ def _col(c: str | Column) -> Column:
 
 
 def lenient_json_fields(text: str | Column, fields: Iterable[tuple[str, str, str]]) -> list[Column]:
-    """Extract typed fields from JSON text in one parse.
+    """Extract typed fields from JSON text, as columns for any ``select``.
 
-    ``fields`` holds ``(json_key, output_name, sql_type)``. Every key is first read as text, which
-    accepts quoted numbers; the text is then ``try_cast`` to its type, so a missing field, a value
+    Best for one or two fields: when only single fields of the parse are used, the optimizer
+    parses once per field; for many fields use ``with_json_fields``. ``fields`` holds
+    ``(json_key, output_name, sql_type)``. Every key is first read as text, which accepts quoted
+    numbers; the text is then ``try_cast`` to its type, so a missing field, a value
     that is not a number or one outside the type's range becomes NULL. A line that does not parse
     gives NULL for every field. Text fields keep their exact characters.
     """
@@ -42,6 +44,27 @@ def lenient_json_fields(text: str | Column, fields: Iterable[tuple[str, str, str
     return out
 
 
+def with_json_fields(df: DataFrame, text: str, fields: Iterable[tuple[str, str, str]],
+                     keep: Iterable[str | Column] = ()) -> DataFrame:
+    """``keep`` plus typed fields of the JSON text column ``text``, parsed once per row.
+
+    ``fields`` holds ``(json_key, output_name, sql_type)``, with the typing rules of
+    ``lenient_json_fields``. ``json_tuple`` is a generator, so the optimizer cannot split it into
+    one parse per field, which it does for ``from_json`` when only single fields are used.
+    """
+    fields = list(fields)
+    keys = list(dict.fromkeys(key for key, _, _ in fields))
+    slots = {key: f"_json{i}" for i, key in enumerate(keys)}
+    keep = [F.col(k) if isinstance(k, str) else k for k in keep]
+    raw = df.select(*keep, F.json_tuple(F.col(text), *keys).alias(*slots.values()))
+    kept = [c for c in raw.columns if c not in slots.values()]
+    typed = []
+    for key, name, sql_type in fields:
+        c = F.col(slots[key])
+        typed.append((c if sql_type == "string" else c.try_cast(sql_type)).alias(name))
+    return raw.select(*kept, *typed)
+
+
 def strict_int(text: str | Column) -> Column:
     """A decimal integer written as text (digits, optional leading minus, no spaces), else NULL."""
     c = _col(text)

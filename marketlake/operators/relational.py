@@ -1,0 +1,196 @@
+"""General batch operators composed from DataFrame calls.
+
+Most are one Spark call; they exist where the composition carries a rule worth naming (reduce
+before joining, top-n per group without a full sort, tie-breaking, NULL handling, shared values)
+or where user code enters (per partition, per group, side effects, observed totals).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+OrderSpec = Sequence[Column | str]
+
+
+def _cols(cols: str | Sequence[str]) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
+# ---------------------------------------------------------------- projections and filters
+
+def project(df: DataFrame, *exprs: Column | str, **named: Column) -> DataFrame:
+    """Select, rename and compute columns (``project(df, "name", age_next=F.col("age") + 1)``)."""
+    return df.select(*exprs, *[e.alias(n) for n, e in named.items()])
+
+
+def filter_rows(df: DataFrame, cond: Column | str) -> DataFrame:
+    return df.where(cond)
+
+
+def apply_shared_value(df: DataFrame, value, name: str = "shared", on: str | Sequence[str] | None = None) -> DataFrame:
+    """Combine every row with a read-only shared value: a literal, or a small lookup table joined
+    by ``on`` (Spark broadcasts it when its measured size is under the broadcast threshold)."""
+    if isinstance(value, DataFrame):
+        return df.join(value, _cols(on), "left")
+    return df.withColumn(name, F.lit(value))
+
+
+# ---------------------------------------------------------------- joins
+
+def join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join; ``how`` is inner, left, right, full, left_anti or left_semi. Joining on column
+    names keeps one key column, taken from whichever side has it (full joins included)."""
+    return left.join(right, _cols(on), how)
+
+
+def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Cartesian product, for inputs whose sizes are known to be small (a calendar by a handful of
+    labels). Large inputs need a key: use ``join`` instead."""
+    return left.crossJoin(right)
+
+
+def join_scalars(*frames: DataFrame, on: str = "dt") -> DataFrame:
+    """Put per-day (or other keyed) aggregates side by side, full-joined on their key, so a key
+    missing from one aggregate keeps NULL there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, on, "full")
+    return out
+
+
+def join_preaggregated(dim: DataFrame, fact: DataFrame, key: str | Sequence[str],
+                       *aggs: Column, how: str = "inner") -> DataFrame:
+    """Reduce the fact side per key first (partial, then final aggregate), then join: the join
+    then moves one row per key instead of every fact row, and a hot key is already one row."""
+    reduced = fact.groupBy(*_cols(key)).agg(*aggs)
+    return dim.join(reduced, _cols(key), how)
+
+
+# ---------------------------------------------------------------- aggregations
+
+def aggregate_all(df: DataFrame, *aggs: Column) -> DataFrame:
+    return df.agg(*aggs)
+
+
+def count_by_key(df: DataFrame, keys: str | Sequence[str], name: str = "count") -> DataFrame:
+    return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))
+
+
+def reduce_by_key(df: DataFrame, keys: str | Sequence[str], *aggs: Column) -> DataFrame:
+    return df.groupBy(*_cols(keys)).agg(*aggs)
+
+
+def collect_by_key(df: DataFrame, keys: str | Sequence[str], cols: Sequence[str], name: str = "items") -> DataFrame:
+    """All values (as sorted structs) of each key. Each key's list becomes one row, so use it for
+    keys whose groups are known to be small."""
+    return df.groupBy(*_cols(keys)).agg(F.sort_array(F.collect_list(F.struct(*cols))).alias(name))
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def count_distinct(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    return df.agg(F.count_distinct(col).alias(name or f"distinct_{col}"))
+
+
+def count_when(df: DataFrame, keys: str | Sequence[str] | None = None, **conds: Column) -> DataFrame:
+    """Several conditional counts in one pass (``sum(case when ...)``)."""
+    aggs = [F.count_if(c).alias(n) for n, c in conds.items()]
+    return df.groupBy(*_cols(keys)).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def group_having(df: DataFrame, keys: str | Sequence[str], agg: Column, cond: Column) -> DataFrame:
+    return df.groupBy(*_cols(keys)).agg(agg).where(cond)
+
+
+def join_strings(df: DataFrame, keys: str | Sequence[str], value: Column | str, order: Column | str,
+                 sep: str = ",", name: str = "joined") -> DataFrame:
+    """Each group's values as one delimited string, in ``order`` (sorted inside the array, so the
+    result does not depend on how rows arrived)."""
+    v = F.col(value) if isinstance(value, str) else value
+    o = F.col(order) if isinstance(order, str) else order
+    items = F.array_sort(F.collect_list(F.struct(o.alias("o"), v.cast("string").alias("v"))))
+    return df.groupBy(*_cols(keys)).agg(F.array_join(F.transform(items, lambda x: x["v"]), sep).alias(name))
+
+
+# ---------------------------------------------------------------- windows, order, top-n
+
+def rank_in_group(df: DataFrame, keys: str | Sequence[str], order: OrderSpec, name: str = "rank") -> DataFrame:
+    """Position 1..n within each group (ties broken by the given order only)."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*_cols(keys)).orderBy(*order)))
+
+
+def offset_values(df: DataFrame, order: str, col: str, offsets: Sequence[int] = (1, 7)) -> DataFrame:
+    """The value ``k`` rows earlier for each offset; meant for one-row-per-day series."""
+    w = Window.orderBy(order)
+    return df.select("*", *[F.lag(col, k).over(w).alias(f"{col}_lag{k}") for k in offsets])
+
+
+def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
+    return df.orderBy(*order)
+
+
+def first_n(df: DataFrame, n: int, order: OrderSpec | None = None) -> DataFrame:
+    """``n`` rows: the first ``n`` by ``order`` (a distributed top-n), or any ``n`` without one."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def first_n_per_group(df: DataFrame, keys: str | Sequence[str], n: int, seq: str) -> DataFrame:
+    """The first ``n`` rows of each group in arrival order, given by an explicit sequence column."""
+    return top_n_per_group(df, keys, [F.col(seq).asc()], n)
+
+
+def top_n_per_group(df: DataFrame, keys: str | Sequence[str], order: OrderSpec, n: int,
+                    name: str = "rank") -> DataFrame:
+    """The best ``n`` rows of each group; ties are cut by ``order``. Spark limits each group to
+    ``n`` rows inside every task before the shuffle, so a huge group never gathers in one place."""
+    ranked = rank_in_group(df, keys, order, name)
+    return ranked.where(F.col(name) <= n)
+
+
+def top_k(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
+    return df.orderBy(*order).limit(k)
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Concatenate by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# ---------------------------------------------------------------- user code
+
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                   schema: str) -> DataFrame:
+    """User code over each partition's Arrow batches; set-up inside ``fn`` runs once per partition."""
+    return df.mapInPandas(fn, schema)
+
+
+def apply_per_group(df: DataFrame, keys: str | Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: str) -> DataFrame:
+    """User code over all rows of each key as one pandas frame. A group must fit in one task's
+    memory, so group by keys whose groups are bounded."""
+    return df.groupBy(*_cols(keys)).applyInPandas(fn, schema)
+
+
+def for_each_partition(df: DataFrame, fn: Callable[[Iterator], None]) -> None:
+    """Side effects per partition (for example sending rows to an external service)."""
+    df.foreachPartition(fn)
+
+
+def observe_totals(df: DataFrame, name: str = "totals", **aggs: Column) -> tuple[DataFrame, Observation]:
+    """Attach global totals gathered as a by-product of whatever action runs next on the frame."""
+    obs = Observation(name)
+    return df.observe(obs, *[a.alias(n) for n, a in aggs.items()]), obs
+
+
+def totals_of(obs: Observation) -> Mapping:
+    return obs.get

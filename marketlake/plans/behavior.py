@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.functions.columns import (day_from_key, decode_codes, lenient_json_fields,
-                                          local_date_hour, safe_ratio)
+                                          local_date_hour, safe_ratio, with_json_fields)
 
 # Action codes carried in the ``act`` field and landing folder.
 LAUNCH, CLICK, ITEM_VIEW, LIST_VIEW, CRASH = 1, 2, 3, 4, 5
@@ -64,9 +64,8 @@ def clean_actions(action_log: DataFrame, act: int) -> DataFrame:
              .where(F.col("act") == F.lit(str(act)))
              .select("dt", "log")
              .distinct())
-    return (lines
-            .select(day_from_key("dt").alias("dt"), *lenient_json_fields("log", fields))
-            .where(has_device()))
+    parsed = with_json_fields(lines, "log", fields, keep=[day_from_key("dt").alias("dt")])
+    return parsed.where(has_device())
 
 
 def clean_launches(action_log: DataFrame) -> DataFrame:
@@ -323,9 +322,8 @@ def device_action_lists(action_log: DataFrame) -> DataFrame:
     built per device with a partial ``collect_list`` and sorted inside the array.
     """
     lines = action_log.select("dt", "act", "log").distinct()
-    parsed = lines.select(F.col("act").try_cast("int").alias("act"),
-                          *lenient_json_fields("log", [("xaid", "xaid", "string"),
-                                                       ("acttime", "acttime", "bigint")]))
+    parsed = with_json_fields(lines, "log", [("xaid", "xaid", "string"), ("acttime", "acttime", "bigint")],
+                              keep=[F.col("act").try_cast("int").alias("act")])
     clean = parsed.where(has_device())
     actions = F.array_sort(F.collect_list(F.struct("acttime", "act")))
     return clean.groupBy("xaid").agg(actions.alias("actions"))

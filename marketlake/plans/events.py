@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import epoch_ms_to_utc, lenient_json_fields
+from marketlake.functions.columns import epoch_ms_to_utc, with_json_fields
 from marketlake.operators.arrival import max_before
 
 
@@ -23,8 +23,8 @@ def timed_actions(action_log: DataFrame, need_device: bool = True) -> DataFrame:
 
     With ``need_device`` rows without a device id are dropped too.
     """
-    xaid, acttime = lenient_json_fields("log", [("xaid", "xaid", "string"), ("acttime", "acttime", "bigint")])
-    rows = action_log.select("log", "arrived_at", "agent_host", "act", xaid, acttime)
+    rows = with_json_fields(action_log, "log", [("xaid", "xaid", "string"), ("acttime", "acttime", "bigint")],
+                            keep=["log", "arrived_at", "agent_host", "act"])
     rows = rows.where(F.col("acttime").isNotNull())
     if need_device:
         rows = rows.where(F.col("xaid").isNotNull() & (F.col("xaid") != F.lit("")))

@@ -87,8 +87,12 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str
           dynamic: bool = False) -> DataFrame:
     """Write ``df`` as Parquet (optionally by partition columns) and return the stored table.
 
+    Rows are rebalanced by the partition columns first (an adaptive shuffle that merges small
+    partitions and splits large ones), so each day lands in a few right-sized files instead of one
+    small file per task and day; a day larger than the advisory size is split over tasks.
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps the others.
     """
+    df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = df.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -124,13 +128,14 @@ def rebalance_output(df: DataFrame, path: str, n: int, how: str = "round_robin",
                      fmt: str = "parquet") -> None:
     """Spread rows evenly over ``n`` output files.
 
-    ``round_robin`` repartitions without a key (even sizes); ``random`` hashes a random salt;
-    ``coalesce`` merges partitions without a shuffle (sizes follow the input).
+    ``round_robin`` repartitions without a key (even sizes); ``hashed`` places each row by a hash
+    of its whole content (the same place on every retry); ``coalesce`` merges partitions without a
+    shuffle (sizes follow the input).
     """
     if how == "round_robin":
         out = df.repartition(n)
-    elif how == "random":
-        out = df.repartition(n, F.rand())
+    elif how == "hashed":
+        out = df.repartition(n, F.xxhash64(*[F.col(c) for c in df.columns]))
     elif how == "coalesce":
         out = df.coalesce(n)
     else:

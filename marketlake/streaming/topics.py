@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.columns import day_from_key, epoch_ms_to_utc, lenient_json_fields
+from marketlake.functions.columns import day_from_key, epoch_ms_to_utc, with_json_fields
 from marketlake.plans.behavior import ACTION_FIELDS, COMMON_FIELDS, has_device
 
 KAFKA_FORMAT = "kafka"
@@ -30,7 +30,7 @@ def cleaned_action_records(action_log: DataFrame) -> DataFrame:
     fields = {key: (key, name, t) for act in ACTION_FIELDS
               for key, name, t in COMMON_FIELDS + ACTION_FIELDS[act]}
     lines = action_log.select("dt", "act", "log").distinct()
-    parsed = lines.select("dt", "act", "log", *lenient_json_fields("log", fields.values()))
+    parsed = with_json_fields(lines, "log", fields.values(), keep=["dt", "act", "log"])
     clean = parsed.where(has_device())
     body = F.struct(day_from_key("dt").alias("dt"), F.col("act").try_cast("int").alias("act"),
                     *[F.col(name) for _, name, _ in fields.values()])
@@ -50,12 +50,13 @@ def publish(records: DataFrame, servers: str, topic: str, checkpoint: str | None
 def decode_action_records(records: DataFrame) -> DataFrame:
     """Topic records (``value`` bytes or text, record ``timestamp``) to raw action lines routed by
     event day and action type: the day comes from ``acttime``, else the record time."""
-    line = F.col("value").cast("string")
-    act, acttime = lenient_json_fields(line, [("act", "act", "int"), ("acttime", "acttime", "bigint")])
-    event_time = F.coalesce(epoch_ms_to_utc(acttime), F.col("timestamp").cast("timestamp_ntz"))
-    return records.select(
-        "topic", "partition", "offset", line.alias("log"), F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"),
-        F.to_date(event_time).alias("dt"), act.cast("string").alias("act"))
+    lines = records.select("topic", "partition", "offset", F.col("value").cast("string").alias("log"),
+                           F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"))
+    parsed = with_json_fields(lines, "log", [("act", "act", "int"), ("acttime", "acttime", "bigint")],
+                              keep=lines.columns)
+    event_time = F.coalesce(epoch_ms_to_utc("acttime"), F.col("arrived_at"))
+    return parsed.select("topic", "partition", "offset", "log", "arrived_at", F.to_date(event_time).alias("dt"),
+                         F.col("act").cast("string").alias("act"))
 
 
 def land_records(records: DataFrame, out: str, checkpoint: str | None = None) -> StreamingQuery | None:
