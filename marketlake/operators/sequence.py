@@ -39,7 +39,8 @@ def positions_within_key(df: DataFrame, key: str, coarse: str, fine: Sequence[st
     offsets = groups.select(key, coarse, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     joined = df.join(offsets, [df[key].eqNullSafe(offsets[key]), df[coarse].eqNullSafe(offsets[coarse])])
     joined = joined.select(df["*"], offsets["_offset"])
-    within = Window.partitionBy(key, coarse).orderBy(*[_asc(c, nulls_last) for c in fine])
+    fine_order = [_asc(c, nulls_last) for c in fine] or [F.lit(0)]
+    within = Window.partitionBy(key, coarse).orderBy(*fine_order)
     return (joined.withColumn(name, F.col("_offset") + F.row_number().over(within))
             .drop("_offset"))
 
