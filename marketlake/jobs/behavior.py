@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.functions.columns import lenient_json_fields
 from marketlake.jobs import stored
+from marketlake.operators.text import salted_count
 from marketlake.plans import behavior as b
 from marketlake.sources.files import read_source
 
@@ -166,5 +168,14 @@ def lines_per_device(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.lines_per_device(_log(spark, source_dir))
 
 
+def salted_lines_per_device(spark: SparkSession, source_dir: str, salts: int = 16) -> DataFrame:
+    """Raw lines per device counted in two phases over deterministic salts (equals
+    ``lines_per_device``); for aggregates that cannot combine map-side, the same salting spreads
+    a hot device over ``salts`` tasks."""
+    log = _log(spark, source_dir)
+    xaid = lenient_json_fields("log", [("xaid", "xaid", "string")])[0]
+    return salted_count(log, xaid, salts, "lines").withColumnRenamed("key", "xaid")
+
+
 def device_action_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.device_action_lists(_log(spark, source_dir))

@@ -170,3 +170,5 @@ SELECT dt, vercode AS ty, count(*)::BIGINT AS num FROM crashes WHERE platform =
 
 LINES_PER_DEVICE_SQL = """SELECT CASE WHEN json_valid(log) THEN json_extract_string(log, '$.xaid') END AS xaid,
   count(*)::BIGINT AS lines FROM action_log GROUP BY 1"""
+
+SALTED_LINES_PER_DEVICE_SQL = LINES_PER_DEVICE_SQL

@@ -45,6 +45,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
     return reader.csv(path)
 
 
+def _caster(sql_type: str):
+    return lambda x: x.try_cast(sql_type)
+
+
+def _value_caster(sql_type: str):
+    return lambda k, v: v.try_cast(sql_type)
+
+
 def read_nested_delimited(spark: SparkSession, path: str, columns: Sequence[tuple[str, str]],
                           sep: str = "\t", item_sep: str = ",", kv_sep: str = ":") -> DataFrame:
     """TSV whose cells hold arrays (``a,b``), maps (``k:v,k:v``) or structs (``a,b``).
@@ -62,10 +70,10 @@ def read_nested_delimited(spark: SparkSession, path: str, columns: Sequence[tupl
         if isinstance(kind, T.ArrayType):
             parts = F.split(cell, item_sep)
             value = parts if isinstance(kind.elementType, T.StringType) else F.transform(
-                parts, lambda x, t=kind.elementType.simpleString(): x.try_cast(t))
+                parts, _caster(kind.elementType.simpleString()))
         elif isinstance(kind, T.MapType):
             value = F.transform_values(F.str_to_map(cell, F.lit(item_sep), F.lit(kv_sep)),
-                                       lambda k, v, t=kind.valueType.simpleString(): v.try_cast(t))
+                                       _value_caster(kind.valueType.simpleString()))
         elif isinstance(kind, T.StructType):
             parts = F.split(cell, item_sep)
             value = F.struct(*[F.try_element_at(parts, F.lit(i + 1)).try_cast(f.dataType.simpleString()).alias(f.name)

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -94,25 +95,36 @@ def tag_late_rows(df: DataFrame, key: str, time_ms: str, size_ms: int, seq: str)
         "unused int", "append", GroupStateTimeout.NoTimeout)
 
 
+def _native(value):
+    if value is None or (isinstance(value, float) and value != value):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    return value.item() if hasattr(value, "item") else value
+
+
 def keyed_changelog(df: DataFrame, key: str, seq: str, cols: list[str], schema: str) -> DataFrame:
     """``(key, seq_no, is_add, *cols)``: per key, the first row is added; each later row first
     retracts the current row, then is added. ``schema`` gives ``cols`` as DDL."""
+    row_type = T._parse_datatype_string(schema)
+    out_type = T.StructType([T.StructField(key, T.StringType()), T.StructField("seq_no", T.LongType()),
+                             T.StructField("is_add", T.BooleanType()), *row_type.fields])
+    state_type = T.StructType([T.StructField("current", row_type), T.StructField("emitted", T.LongType())])
 
     def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current, emitted = (list(state.get[0]) if state.get[0] is not None else None, state.get[1]) \
-            if state.exists else (None, 0)
+        current, emitted = (state.get[0], state.get[1]) if state.exists else (None, 0)
+        current = tuple(current) if current is not None else None
         rows = _combined(frames, seq)
         out = []
         for rec in (rows[cols].itertuples(index=False, name=None) if len(rows) else []):
+            rec = tuple(_native(v) for v in rec)
             if current is not None:
                 emitted += 1
                 out.append((k[0], emitted, False, *current))
             emitted += 1
             out.append((k[0], emitted, True, *rec))
-            current = list(rec)
-        state.update(([str(x) for x in current] if current is not None else None, emitted))
+            current = rec
+        state.update((current, emitted))
         yield pd.DataFrame(out, columns=[key, "seq_no", "is_add", *cols])
 
-    return df.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, seq_no long, is_add boolean, {schema}", "current array<string>, emitted long",
-        "append", GroupStateTimeout.NoTimeout)
+    return df.groupBy(key).applyInPandasWithState(step, out_type, state_type, "append", GroupStateTimeout.NoTimeout)
