@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,17 @@ def allowed_lateness_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_action_rows(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Write late rows and accepted windows to separate outputs; return the late rows."""
+    """Write late rows and accepted windows to separate outputs; return the late rows.
+
+    Rows are tagged once and kept (memory, spilling to disk) for both outputs.
+    """
     out = out or fresh_dir(spark, "late_action_rows")
-    log = _log(spark, source_dir)
-    store(ev.event_time_windows(log), f"{out}/windows")
-    return store(ev.late_action_rows(log), f"{out}/late")
+    tagged = ev.tagged_actions(_log(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store(ev.accepted_windows(tagged), f"{out}/windows")
+        return store(ev.late_rows(tagged), f"{out}/late")
+    finally:
+        tagged.unpersist()
 
 
 def multi_source_windows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Order of work, each step reading what the previous one stored:
 
-1. detail tables of the five action types, from raw lines of the days in range;
+1. detail tables of the five action types, from raw lines of the days in range, de-duplicated
+   and parsed once for all types;
 2. the device activity summary for those days, from the stored launch detail;
 3. reports that look back (new devices, growth, churn) from the stored activity of all days, so a
    range run equals running the days one by one;
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,10 @@ def refresh_reports(spark: SparkSession, source_dir: str, out: str | None = None
         written[name] = stored
         return stored
 
+    cleaned = b.clean_all_actions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     for name, act in DETAIL.items():
-        put(name, b.clean_actions(raw, act))
+        put(name, b.detail_of(cleaned, act))
+    cleaned.unpersist()
 
     launches = written["clean_launches"]
     put("device_activity", b.device_activity(launches))

@@ -68,6 +68,29 @@ def clean_actions(action_log: DataFrame, act: int) -> DataFrame:
     return parsed.where(has_device())
 
 
+def all_action_fields() -> list[tuple[str, str, str]]:
+    """The common fields plus every action type's own, each once."""
+    fields = {key: (key, name, t) for key, name, t in COMMON_FIELDS}
+    for act_fields in ACTION_FIELDS.values():
+        fields.update({key: (key, name, t) for key, name, t in act_fields})
+    return list(fields.values())
+
+
+def clean_all_actions(action_log: DataFrame) -> DataFrame:
+    """Clean rows of every action type in one pass: one distinct over ``(dt, act, log)`` and one
+    parse, carrying the union of all fields and ``act`` as an int. ``detail_of`` cuts one type's
+    detail table from it; the result equals ``clean_actions`` for that type."""
+    lines = action_log.select("dt", "act", "log").distinct()
+    parsed = with_json_fields(lines, "log", all_action_fields(),
+                              keep=[day_from_key("dt").alias("dt"), F.col("act").try_cast("int").alias("_act")])
+    return parsed.where(has_device())
+
+
+def detail_of(all_actions: DataFrame, act: int) -> DataFrame:
+    cols = ["dt"] + [name for _, name, _ in COMMON_FIELDS + ACTION_FIELDS[act]]
+    return all_actions.where(F.col("_act") == act).select(*cols)
+
+
 def clean_launches(action_log: DataFrame) -> DataFrame:
     return clean_actions(action_log, LAUNCH)
 
@@ -185,7 +208,8 @@ def daily_churn(activity: DataFrame, days: int = 7) -> DataFrame:
     """Churned devices per day, for every day from the earliest day plus ``days`` to the latest."""
     counts = churned_devices(activity, days).groupBy("dt").agg(F.count(F.lit(1)).alias("num"))
     bounds = activity.agg(F.date_add(F.min("dt"), days).alias("lo"), F.max("dt").alias("hi"))
-    churn_days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("dt"))
+    span = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi"))
+    churn_days = bounds.select(F.explode(span).alias("dt"))
     return on_calendar(churn_days, counts)
 
 

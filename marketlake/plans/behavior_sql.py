@@ -172,3 +172,12 @@ LINES_PER_DEVICE_SQL = """SELECT CASE WHEN json_valid(log) THEN json_extract_str
   count(*)::BIGINT AS lines FROM action_log GROUP BY 1"""
 
 SALTED_LINES_PER_DEVICE_SQL = LINES_PER_DEVICE_SQL
+
+DEVICE_ACTION_LISTS_SQL = """WITH lines AS (SELECT DISTINCT dt, act, log FROM action_log),
+parsed AS (
+  SELECT CAST(act AS INTEGER) AS act, json_extract_string(j, '$.xaid') AS xaid,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.acttime'), '\\s*[+-]?[0-9]+\\s*')
+      THEN TRY_CAST(trim(json_extract_string(j, '$.acttime')) AS BIGINT) END AS acttime
+  FROM (SELECT act, CASE WHEN json_valid(log) THEN log END AS j FROM lines))
+SELECT xaid, list({'acttime': acttime, 'act': act} ORDER BY acttime NULLS FIRST, act) AS actions
+FROM parsed WHERE xaid IS NOT NULL AND xaid <> '' GROUP BY xaid"""

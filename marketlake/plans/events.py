@@ -84,25 +84,36 @@ def window_counts(accepted: DataFrame, size_ms: int, key: str = "xaid") -> DataF
                       epoch_ms_to_utc("_last").alias("last_time"))
 
 
+def tagged_actions(action_log: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000,
+                   lateness_ms: int = 0, sources: Sequence[str] | None = None) -> DataFrame:
+    """Timed action rows with their watermark, window start and late flag."""
+    return tag_late(with_watermark(timed_actions(action_log), delay_ms, sources), size_ms, lateness_ms)
+
+
+def accepted_windows(tagged: DataFrame, size_ms: int = 3000) -> DataFrame:
+    return window_counts(tagged.where(~F.col("late")), size_ms)
+
+
+def late_rows(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("late")).select("xaid", "acttime", "arrived_at",
+                                              epoch_ms_to_utc("window_start_ms").alias("window_start"))
+
+
 def event_time_windows(action_log: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000,
                        lateness_ms: int = 0) -> DataFrame:
     """Per device, accepted actions per event-time window; late rows are dropped."""
-    tagged = tag_late(with_watermark(timed_actions(action_log), delay_ms), size_ms, lateness_ms)
-    return window_counts(tagged.where(~F.col("late")), size_ms)
+    return accepted_windows(tagged_actions(action_log, size_ms, delay_ms, lateness_ms), size_ms)
 
 
 def late_action_rows(action_log: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000) -> DataFrame:
     """The side output: rows that arrived after their window closed."""
-    tagged = tag_late(with_watermark(timed_actions(action_log), delay_ms), size_ms)
-    return tagged.where(F.col("late")).select("xaid", "acttime", "arrived_at",
-                                              epoch_ms_to_utc("window_start_ms").alias("window_start"))
+    return late_rows(tagged_actions(action_log, size_ms, delay_ms))
 
 
 def multi_source_windows(action_log: DataFrame, sources: Sequence[str], size_ms: int = 3000,
                          delay_ms: int = 10_000) -> DataFrame:
     """Event-time windows where the slowest of ``sources`` (shipper hosts) closes windows."""
-    tagged = tag_late(with_watermark(timed_actions(action_log), delay_ms, sources), size_ms)
-    return window_counts(tagged.where(~F.col("late")), size_ms)
+    return accepted_windows(tagged_actions(action_log, size_ms, delay_ms, sources=sources), size_ms)
 
 
 def arrival_window_counts(action_log: DataFrame, size: str = "10 seconds", slide: str | None = None) -> DataFrame:

@@ -53,6 +53,12 @@ def test_churn_on_the_ninth(spark):
     assert daily == {D(8): 0, D(9): 1}
 
 
+def test_no_churn_days_in_a_short_span(spark):
+    rows = [(D(1), "a1"), (D(3), "b1")]
+    assert b.daily_churn(_activity(spark, rows)).count() == 0
+    assert b.churned_devices(_activity(spark, rows)).count() == 0
+
+
 def test_growth_ratios_and_zero_base(spark):
     counts = spark.createDataFrame([(D(d), n) for d, n in [(1, 0), (2, 4), (3, 2), (8, 6), (9, 1)]],
                                    "dt date, num bigint")
