@@ -15,19 +15,27 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "action_log")
 
 
+def _timed(spark: SparkSession, source_dir: str, need_device: bool = True) -> DataFrame:
+    """Timed action rows, parsed once and stored in the shared folder: the watermark reads them
+    once per bucket level, and a stored table also cuts the lineage."""
+    rows = ev.timed_actions(_log(spark, source_dir), need_device)
+    return store(rows, fresh_dir(spark, "timed_actions"))
+
+
 def arrival_disorder(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ev.arrival_disorder(_log(spark, source_dir))
+    log = _log(spark, source_dir)
+    return ev.arrival_disorder(log, _timed(spark, source_dir, need_device=False))
 
 
 def event_time_windows(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """3-second windows per device with 10 seconds of disorder; typed window rows are stored."""
-    windows = ev.event_time_windows(_log(spark, source_dir))
+    windows = ev.accepted_windows(ev.tagged_actions(_timed(spark, source_dir)))
     return store(windows, out or fresh_dir(spark, "event_time_windows"))
 
 
 def allowed_lateness_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """As ``event_time_windows``, with rows accepted up to 2 seconds after a window fires."""
-    return ev.event_time_windows(_log(spark, source_dir), lateness_ms=2000)
+    return ev.accepted_windows(ev.tagged_actions(_timed(spark, source_dir), lateness_ms=2000))
 
 
 def late_action_rows(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -36,7 +44,7 @@ def late_action_rows(spark: SparkSession, source_dir: str, out: str | None = Non
     Rows are tagged once and kept (memory, spilling to disk) for both outputs.
     """
     out = out or fresh_dir(spark, "late_action_rows")
-    tagged = ev.tagged_actions(_log(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = ev.tagged_actions(_timed(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store(ev.accepted_windows(tagged), f"{out}/windows")
         return store(ev.late_rows(tagged), f"{out}/late")
@@ -48,7 +56,7 @@ def multi_source_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Windows closed by the slowest shipper host; the host list is the table's distinct hosts."""
     log = _log(spark, source_dir)
     hosts = sorted(r[0] for r in log.select("agent_host").distinct().collect())
-    return ev.multi_source_windows(log, hosts)
+    return ev.accepted_windows(ev.tagged_actions(_timed(spark, source_dir), sources=hosts))
 
 
 def arrival_tumbling_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -115,9 +115,22 @@ def register_log_partitions(spark: SparkSession, source_dir: str, out: str | Non
     for _ in range(2):
         warehouse.create_external_table(spark, table, RAW_LOG_COLUMNS, out, partition_by=["dt", "act"])
         warehouse.add_partitions(spark, table, parts)
+    rerun_day = max(spec["dt"] for spec, _ in parts)
+    rerun_landed_day(spark, log, table, out, rerun_day, [(s, loc) for s, loc in parts if s["dt"] == rerun_day])
     return spark.table(table).groupBy("dt", "act").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def rerun_landed_day(spark: SparkSession, log: DataFrame, table: str, out: str, day: str,
+                     parts: list[tuple[dict, str]]) -> None:
+    """Reload one landed day: detach its partitions, replace its folders, attach them again."""
+    for spec, _ in parts:
+        warehouse.drop_partition(spark, table, spec)
+    rows = log.where(F.col("dt") == F.lit(day)).select("log", "arrived_at", "agent_host", "dt", "act")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt", "act").parquet(out))
+    warehouse.add_partitions(spark, table, parts)
+
+
 def rerun_days_overwrite(spark: SparkSession, source_dir: str, out: str | None = None,
                          table: str | None = None) -> DataFrame:
     """Store device activity from lines that arrived before the latest day began, then recompute

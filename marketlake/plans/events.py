@@ -31,9 +31,12 @@ def timed_actions(action_log: DataFrame, need_device: bool = True) -> DataFrame:
     return rows
 
 
-def arrival_disorder(action_log: DataFrame) -> DataFrame:
-    """How far each row's event time lags the latest event time seen before it arrived."""
-    rows = timed_actions(action_log, need_device=False)
+def arrival_disorder(action_log: DataFrame, timed: DataFrame | None = None) -> DataFrame:
+    """How far each row's event time lags the latest event time seen before it arrived.
+
+    ``timed`` may pass the stored ``timed_actions(action_log, need_device=False)`` rows.
+    """
+    rows = timed if timed is not None else timed_actions(action_log, need_device=False)
     seen = max_before(rows, "arrived_at", {"_m": F.col("acttime")})
     lag = F.when(F.col("_m").isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), F.col("_m") - F.col("acttime")))
     return seen.select("log", "arrived_at", "acttime", lag.cast("bigint").alias("lag_ms"))
@@ -84,10 +87,14 @@ def window_counts(accepted: DataFrame, size_ms: int, key: str = "xaid") -> DataF
                       epoch_ms_to_utc("_last").alias("last_time"))
 
 
-def tagged_actions(action_log: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000,
+def tagged_actions(timed: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000,
                    lateness_ms: int = 0, sources: Sequence[str] | None = None) -> DataFrame:
-    """Timed action rows with their watermark, window start and late flag."""
-    return tag_late(with_watermark(timed_actions(action_log), delay_ms, sources), size_ms, lateness_ms)
+    """Timed action rows (``timed_actions``) with their watermark, window start and late flag.
+
+    The watermark reads the timed rows several times (once per bucket level and once for the
+    rows); jobs store the timed rows first so the log is parsed once.
+    """
+    return tag_late(with_watermark(timed, delay_ms, sources), size_ms, lateness_ms)
 
 
 def accepted_windows(tagged: DataFrame, size_ms: int = 3000) -> DataFrame:
@@ -102,18 +109,18 @@ def late_rows(tagged: DataFrame) -> DataFrame:
 def event_time_windows(action_log: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000,
                        lateness_ms: int = 0) -> DataFrame:
     """Per device, accepted actions per event-time window; late rows are dropped."""
-    return accepted_windows(tagged_actions(action_log, size_ms, delay_ms, lateness_ms), size_ms)
+    return accepted_windows(tagged_actions(timed_actions(action_log), size_ms, delay_ms, lateness_ms), size_ms)
 
 
 def late_action_rows(action_log: DataFrame, size_ms: int = 3000, delay_ms: int = 10_000) -> DataFrame:
     """The side output: rows that arrived after their window closed."""
-    return late_rows(tagged_actions(action_log, size_ms, delay_ms))
+    return late_rows(tagged_actions(timed_actions(action_log), size_ms, delay_ms))
 
 
 def multi_source_windows(action_log: DataFrame, sources: Sequence[str], size_ms: int = 3000,
                          delay_ms: int = 10_000) -> DataFrame:
     """Event-time windows where the slowest of ``sources`` (shipper hosts) closes windows."""
-    return accepted_windows(tagged_actions(action_log, size_ms, delay_ms, sources=sources), size_ms)
+    return accepted_windows(tagged_actions(timed_actions(action_log), size_ms, delay_ms, sources=sources), size_ms)
 
 
 def arrival_window_counts(action_log: DataFrame, size: str = "10 seconds", slide: str | None = None) -> DataFrame:

@@ -24,6 +24,30 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 ** 2,
+               max_partitions: int = 100_000) -> dict:
+    """Settings sized for an input volume and a core count.
+
+    Shuffles start with enough partitions that each holds about ``target_partition_bytes`` of the
+    input (at least two per core, at most ``max_partitions``, since shuffle bookkeeping grows with
+    mappers times reducers); adaptive execution merges small partitions per stage and splits skewed
+    ones; scans read splits of the same size. At 100 TB the cap applies: about 1 GiB per partition
+    for a stage that shuffles the whole input (the raw-line de-duplication), less for the rest,
+    whose shuffles carry projected, partially aggregated rows.
+    """
+    partitions = min(max_partitions, max(2 * cores, -(-input_bytes // target_partition_bytes)))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+    }
+
+
 def get_session(app_name: str = "marketlake", master: str | None = None,
                 shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs assume."""

@@ -53,7 +53,20 @@ def test_max_before_equals_brute_force(spark):
     base = dt.datetime(2026, 3, 1)
     rows = [(base + dt.timedelta(seconds=rnd.randint(0, 600)), rnd.randint(0, 10_000)) for _ in range(400)]
     df = spark.createDataFrame(rows, "arrived_at timestamp_ntz, v bigint")
-    got = sorted((r.arrived_at, r.v, r.m) for r in max_before(df, "arrived_at", {"m": F.col("v")}, 60).collect())
+    got = sorted((r.arrived_at, r.v, r.m) for r in max_before(df, "arrived_at", {"m": F.col("v")}).collect())
+    want = sorted((a, v, max([w for b, w in rows if b < a], default=None)) for a, v in rows)
+    assert got == want
+
+
+def test_max_before_with_one_hot_second_and_millisecond(spark):
+    # made-up arrivals: most rows inside one second, many inside one millisecond, plus spread rows
+    rnd = random.Random(13)
+    base = dt.datetime(2026, 3, 1, 12, 0, 0)
+    rows = ([(base + dt.timedelta(microseconds=rnd.randint(0, 999_999)), rnd.randint(0, 10_000)) for _ in range(300)]
+            + [(base + dt.timedelta(microseconds=500_000 + rnd.randint(0, 999)), rnd.randint(0, 10_000)) for _ in range(200)]
+            + [(base + dt.timedelta(seconds=rnd.randint(-300, 300)), rnd.randint(0, 10_000)) for _ in range(100)])
+    df = spark.createDataFrame(rows, "arrived_at timestamp_ntz, v bigint")
+    got = sorted((r.arrived_at, r.v, r.m) for r in max_before(df, "arrived_at", {"m": F.col("v")}).collect())
     want = sorted((a, v, max([w for b, w in rows if b < a], default=None)) for a, v in rows)
     assert got == want
 
@@ -67,3 +80,28 @@ def test_overwrite_partitions_keeps_other_days_and_empties_listed_ones(spark, tm
     for _ in range(2):
         warehouse.overwrite_partitions(redo, "t_overwrite", days=[d2, d3])
     assert sorted(map(tuple, spark.table("t_overwrite").collect())) == [("a", 1, d1), ("b", 9, d2)]
+
+
+def test_upsert_day_by_day_equals_all_at_once_and_rerun(spark):
+    from decimal import Decimal
+
+    from marketlake.plans.history import current_state_upsert
+    schema = ("order_id bigint, order_date timestamp_ntz, user_id bigint, order_money decimal(18,2), "
+              "order_type int, order_status int, pay_id bigint, update_time timestamp_ntz, dt string")
+    t = dt.datetime(2026, 3, 1, 9, 0)
+    rows = [(1, t, 7, Decimal("5.00"), 1, 0, None, t, "20260301"),
+            (1, t, 7, Decimal("5.00"), 1, 1, 11, t + dt.timedelta(days=1), "20260302"),
+            (2, t, 8, Decimal("9.00"), 1, 0, None, t, "20260301"),
+            (2, t, 8, Decimal("9.00"), 1, 0, None, t, "20260301"),
+            (3, t, 9, Decimal("1.00"), 1, 1, 12, t + dt.timedelta(days=2), "20260303"),
+            (3, t, 9, Decimal("1.00"), 1, 2, 12, t + dt.timedelta(days=2), "20260303")]
+    changes = spark.createDataFrame(rows, schema)
+    at_once = current_state_upsert(None, changes)
+    target = None
+    for day in ("20260301", "20260302", "20260303"):
+        target = current_state_upsert(target, changes.where(F.col("dt") == day))
+        target = spark.createDataFrame(target.collect(), at_once.schema)
+    again = current_state_upsert(target, changes)
+    norm = lambda df: sorted(map(tuple, df.collect()))
+    assert norm(at_once) == norm(target) == norm(again)
+    assert {r.order_id: r.order_status for r in at_once.collect()} == {1: 1, 2: 0, 3: 2}
