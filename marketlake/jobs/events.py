@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.plans import events as ev
 from marketlake.session import fresh_dir
@@ -65,7 +64,3 @@ def arrival_tumbling_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_sliding_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.arrival_window_counts(_log(spark, source_dir), "10 seconds", "5 seconds")
-
-
-def host_count(spark: SparkSession, source_dir: str) -> int:
-    return _log(spark, source_dir).agg(F.count_distinct("agent_host")).first()[0]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.plans import ingest
 from marketlake.session import fresh_dir
@@ -34,8 +33,3 @@ def flatten_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def envelope_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.envelope_daily_active_users(read_source(spark, source_dir, "beacon_posts"))
-
-
-def landed_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per landed day and action folder."""
-    return spark.read.parquet(folder).groupBy("dt", "act").agg(F.count(F.lit(1)).alias("lines"))

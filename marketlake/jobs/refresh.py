@@ -22,7 +22,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import day_from_key
 from marketlake.plans import behavior as b
 from marketlake.plans import commerce as c
 from marketlake.session import fresh_dir
@@ -97,7 +96,3 @@ def refresh_days(spark: SparkSession, source_dir: str, out: str, days: list[_dt.
     """Refresh day by day (for catching up a backlog one day at a time)."""
     for day in days:
         refresh_reports(spark, source_dir, out, day, day)
-
-
-def day_keys(df: DataFrame, col: str = "dt") -> DataFrame:
-    return df.select(day_from_key(col).alias("day")).distinct()

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from marketlake.plans import behavior as b
 from marketlake.plans import commerce as c
-from marketlake.plans import live
 from marketlake.session import fresh_dir
 from marketlake.sources import extracts, keyvalue, warehouse
-from marketlake.sources.files import load_stored, read_source, store, write_delimited
+from marketlake.sources.files import read_source, store, write_delimited
 
 SNAPSHOT_DAY = _dt.date(2026, 4, 5)
 CHANGE_DAYS = (_dt.date(2026, 3, 2), _dt.date(2026, 4, 5))
