@@ -19,3 +19,14 @@ def stored(spark: SparkSession, df: DataFrame, name: str, out: str | None = None
            partition_by: Sequence[str] = ("dt",)) -> DataFrame:
     """Store ``df`` under ``out`` (or a fresh folder named ``name``) and return the stored table."""
     return store(df, out or fresh_dir(spark, name), partition_by=partition_by)
+
+
+def staged(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ("dt",)) -> DataFrame:
+    """Store an intermediate table that a plan reads in several branches, and return it.
+
+    Catalyst does not share work between branches whose plans it rewrites differently (a
+    min/max over daily activity, for example, is pushed below the activity aggregate), so a
+    summary used twice would be computed twice from the raw lines. A stored table is computed
+    once, read cheaply (small, columnar, pruned by day) and also cuts the lineage.
+    """
+    return store(df, fresh_dir(spark, name), partition_by=partition_by)

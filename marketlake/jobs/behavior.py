@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.columns import lenient_json_fields
-from marketlake.jobs import stored
+from marketlake.jobs import staged, stored
 from marketlake.operators.text import salted_count
 from marketlake.plans import behavior as b
 from marketlake.sources.files import read_source
@@ -19,6 +19,12 @@ def _activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.device_activity(b.clean_launches(_log(spark, source_dir)))
 
 
+def _stored_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Device activity stored once, for reports that read it in several branches (a calendar
+    and counts, or churn days and their bounds)."""
+    return staged(spark, _activity(spark, source_dir), "device_activity_stage")
+
+
 def _crash_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.crash_summary(b.clean_crashes(_log(spark, source_dir)))
 
@@ -63,19 +69,19 @@ def new_devices(spark: SparkSession, source_dir: str, out: str | None = None) ->
 
 
 def daily_new_users(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, b.daily_new_users(_activity(spark, source_dir)), "daily_new_users", out)
+    return stored(spark, b.daily_new_users(_stored_activity(spark, source_dir)), "daily_new_users", out)
 
 
 def new_user_growth(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, b.new_user_growth(_activity(spark, source_dir)), "new_user_growth", out)
+    return stored(spark, b.new_user_growth(_stored_activity(spark, source_dir)), "new_user_growth", out)
 
 
 def daily_active_users(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, b.daily_active_users(_activity(spark, source_dir)), "daily_active_users", out)
+    return stored(spark, b.daily_active_users(_stored_activity(spark, source_dir)), "daily_active_users", out)
 
 
 def active_user_growth(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, b.active_user_growth(_activity(spark, source_dir)), "active_user_growth", out)
+    return stored(spark, b.active_user_growth(_stored_activity(spark, source_dir)), "active_user_growth", out)
 
 
 def weekly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,11 +93,11 @@ def monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churned_devices(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, b.churned_devices(_activity(spark, source_dir)), "churned_devices", out)
+    return stored(spark, b.churned_devices(_stored_activity(spark, source_dir)), "churned_devices", out)
 
 
 def daily_churn(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, b.daily_churn(_activity(spark, source_dir)), "daily_churn", out)
+    return stored(spark, b.daily_churn(_stored_activity(spark, source_dir)), "daily_churn", out)
 
 
 def launch_totals(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -139,7 +145,8 @@ def all_time_distributions(spark: SparkSession, source_dir: str, out: str | None
 
 
 def platform_daily_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return b.platform_daily_grid(b.clean_launches(_log(spark, source_dir)))
+    launches = staged(spark, b.clean_launches(_log(spark, source_dir)).select("dt", "platform"), "launch_stage")
+    return b.platform_daily_grid(launches)
 
 
 def hourly_launches_local(spark: SparkSession, source_dir: str, offset: str = "+08:00") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.jobs import stored
+from marketlake.jobs import staged, stored
 from marketlake.plans import behavior as b
 from marketlake.plans import commerce as c
 from marketlake.session import fresh_dir
@@ -57,8 +57,8 @@ def top_categories(spark: SparkSession, source_dir: str, out: str | None = None)
 
 def conversion_funnel(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     log = read_source(spark, source_dir, "action_log")
-    funnel = c.conversion_funnel(b.clean_launches(log), b.clean_item_views(log),
-                                 read_source(spark, source_dir, "user_order"))
+    launches = staged(spark, b.clean_launches(log).select("dt", "xaid"), "launch_stage")
+    funnel = c.conversion_funnel(launches, b.clean_item_views(log), read_source(spark, source_dir, "user_order"))
     return stored(spark, funnel, "conversion_funnel", out)
 
 

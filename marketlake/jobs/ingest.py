@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import ingest
+from marketlake.jobs import staged
 from marketlake.session import fresh_dir
 from marketlake.sources.files import load_stored, read_source
 from marketlake.streaming.landing import land_actions
@@ -32,4 +33,8 @@ def flatten_posts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def envelope_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest.envelope_daily_active_users(read_source(spark, source_dir, "beacon_posts"))
+    """Daily active devices from collector bodies; the day's launches are stored once because the
+    calendar and the counts both read them."""
+    launches = staged(spark, ingest.envelope_launches(read_source(spark, source_dir, "beacon_posts")),
+                      "envelope_launch_stage")
+    return ingest.daily_active_from_launches(launches)

@@ -20,18 +20,19 @@ from marketlake.plans.behavior import calendar, has_device, on_calendar
 
 
 def flatten_actions(posts: DataFrame, body: str = "body", arrival: str = "received_at",
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool = True, fields: Sequence[str] = ()) -> DataFrame:
     """One row per action: ``post_id, action_index, dt, act, event_time, line``.
 
     Copies of a post (same ``post_id``) count once. Bodies that do not parse, or whose ``data`` is
     missing, not an array or empty, give no rows. ``event_time`` is the action's ``acttime``
     (epoch ms, quoted allowed) or, failing that, the arrival time; ``dt`` is its UTC day.
+    ``fields`` adds merged fields as text columns, taken from the same parse.
     """
     if dedupe:
         posts = posts.dropDuplicates(["post_id"])
-    fields = F.from_json(F.col(body), "map<string,variant>")
-    envelope = F.map_filter(fields, lambda k, v: k != F.lit("data"))
-    data = F.try_variant_get(fields.getItem("data"), "$", "array<variant>")
+    parsed = F.from_json(F.col(body), "map<string,variant>")
+    envelope = F.map_filter(parsed, lambda k, v: k != F.lit("data"))
+    data = F.try_variant_get(parsed.getItem("data"), "$", "array<variant>")
     exploded = posts.select("post_id", F.col(arrival).alias("_arrived"), envelope.alias("_env"),
                             F.posexplode(data).alias("action_index", "_action"))
     action = F.coalesce(F.try_variant_get(F.col("_action"), "$", "map<string,variant>"),
@@ -42,9 +43,10 @@ def flatten_actions(posts: DataFrame, body: str = "body", arrival: str = "receiv
     acttime = F.try_variant_get(F.col("_a").getItem("acttime"), "$", "bigint")
     event_time = F.coalesce(epoch_ms_to_utc(acttime), F.col("_arrived").cast("timestamp_ntz"))
     act = F.try_variant_get(F.col("_a").getItem("act"), "$", "string")
+    extra = [F.try_variant_get(merged.getItem(f), "$", "string").alias(f) for f in fields]
     return with_action.select(
         "post_id", F.col("action_index").cast("int"), F.to_date(event_time).alias("dt"), act.alias("act"),
-        event_time.alias("event_time"), F.to_json(merged).alias("line"))
+        event_time.alias("event_time"), F.to_json(merged).alias("line"), *extra)
 
 
 def line_field(name: str, sql_type: str = "string", line: str = "line") -> Column:
@@ -53,16 +55,22 @@ def line_field(name: str, sql_type: str = "string", line: str = "line") -> Colum
     return F.try_variant_get(value, "$", sql_type)
 
 
-def envelope_daily_active_users(posts: DataFrame) -> DataFrame:
-    """Daily active devices straight from collector bodies, zero-filled over the calendar."""
-    actions = flatten_actions(posts)
-    launches = (actions.where(F.col("act") == F.lit("1"))
-                .select("dt", line_field("xaid").alias("xaid"))
-                .where(has_device()))
+def envelope_launches(posts: DataFrame) -> DataFrame:
+    """``(dt, xaid)`` of every launch in collector bodies, by the launch's UTC day."""
+    actions = flatten_actions(posts, fields=["xaid"])
+    return actions.where((F.col("act") == F.lit("1")) & has_device()).select("dt", "xaid")
+
+
+def daily_active_from_launches(launches: DataFrame) -> DataFrame:
     counts = launches.groupBy("dt").agg(F.count_distinct("xaid").alias("num"))
     return on_calendar(calendar(launches), counts)
 
 
+def envelope_daily_active_users(posts: DataFrame) -> DataFrame:
+    """Daily active devices straight from collector bodies, zero-filled over the calendar."""
+    return daily_active_from_launches(envelope_launches(posts))
+
+
 # ---------------------------------------------------------------- shipper-side rules
 
 def normalize_log_types(col: str | Column, rules: Sequence[tuple[str, str]]) -> Column:
