@@ -31,9 +31,14 @@ def land(df: DataFrame, out: str, checkpoint: str, partition_by: Sequence[str] =
          interval: str | None = None) -> StreamingQuery:
     """Write a stream into ``<out>/<col>=<value>/...`` folders.
 
-    ``available_now`` processes what is there and stops (a scheduled run); otherwise the query
-    keeps running with a trigger ``interval``, which with ``max_records_per_file`` sizes files.
+    Each micro-batch is repartitioned by the folder columns, so a batch writes one file per folder
+    instead of one per task and folder (streaming has no adaptive rebalancing); a batch's size is
+    bounded by the trigger and the source's per-trigger limits. ``available_now`` processes what
+    is there and stops (a scheduled run); otherwise the query keeps running with a trigger
+    ``interval``, which with ``max_records_per_file`` sizes files.
     """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = (df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
               .partitionBy(*partition_by).outputMode("append"))
     if max_records_per_file:

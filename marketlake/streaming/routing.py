@@ -76,8 +76,9 @@ def platform_route(log: str = "log") -> Column:
 
 def write_routes(df: DataFrame, out: str, checkpoint: str, route: str = "route",
                  fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
-    """Each route to its own sink folder ``<out>/<route>=<value>``, exactly once."""
-    writer = (df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
+    """Each route to its own sink folder ``<out>/<route>=<value>``, exactly once; each micro-batch
+    writes one file per route."""
+    writer = (df.repartition(route).writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
               .partitionBy(route))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
