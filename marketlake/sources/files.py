@@ -117,9 +117,11 @@ def load_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 # ---------------------------------------------------------------- text outputs
 
-def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """One formatted line per row (columns joined by ``sep``); replaces old output by default."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
+def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite",
+               null_mark: str = "\\N") -> None:
+    """One formatted line per row (columns joined by ``sep``, NULL cells as ``null_mark``, so
+    columns never shift); replaces old output by default."""
+    line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_mark)) for c in df.columns])
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
