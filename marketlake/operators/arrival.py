@@ -26,17 +26,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from marketlake.functions.columns import EPOCH_NTZ
 
 # Nested bucket widths in microseconds: minute, second, millisecond.
 LEVELS_US = (60_000_000, 1_000_000, 1_000)
 
 
 def epoch_micros(df: DataFrame, col: str) -> Column:
-    """Microseconds since the epoch, read as UTC wall clock for ``timestamp_ntz`` columns."""
+    """Microseconds since the epoch, read as UTC wall clock for ``timestamp_ntz`` columns.
+
+    Built from the wall-clock fields (day number, hour, minute, second with fraction), which do
+    not depend on the session time zone; ``timestampdiff`` would go through the session zone and
+    collapse times inside a daylight-saving gap.
+    """
+    c = F.col(col)
     if isinstance(df.schema[col].dataType, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col(col))
-    return F.unix_micros(F.col(col))
+        days = F.unix_date(c.cast("date")).cast("bigint")
+        clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint")
+        seconds_us = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+        return days * F.lit(86_400_000_000) + clock * F.lit(1_000_000) + seconds_us
+    return F.unix_micros(c)
 
 
 def _bucket(t: Column, width: int) -> Column:
