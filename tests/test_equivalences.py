@@ -105,3 +105,16 @@ def test_upsert_day_by_day_equals_all_at_once_and_rerun(spark):
     norm = lambda df: sorted(map(tuple, df.collect()))
     assert norm(at_once) == norm(target) == norm(again)
     assert {r.order_id: r.order_status for r in at_once.collect()} == {1: 1, 2: 0, 3: 2}
+
+
+def test_arrival_micros_ignore_the_session_time_zone(spark):
+    from marketlake.operators.arrival import epoch_micros
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 56, 52, 345678),), (dt.datetime(1969, 12, 31, 23, 59, 59, 500000),)],
+                               "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")  # 02:56 on that day lies in a DST gap there
+    try:
+        got = [r.us for r in df.select(epoch_micros(df, "t").alias("us")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1_772_938_612_345_678, -500_000]
