@@ -88,6 +88,15 @@ def import_changes_jdbc(spark: SparkSession, url: str, table: str, created: str,
     return rows.withColumn("load_dt", _date(day))
 
 
+def merge_statement(target: str, staging: str, cols: Sequence[str], keys: Sequence[str]) -> str:
+    """``MERGE`` of a staging table into ``target``: update rows whose keys match, insert the rest."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+    return (f"MERGE INTO {target} t USING {staging} s ON {on} "
+            f"WHEN MATCHED THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
+
+
 def export_upsert_jdbc(df: DataFrame, url: str, target: str, keys: Sequence[str],
                        props: Mapping[str, str], staging: str | None = None) -> None:
     """Upsert by key into a database table: write a staging table, then one ``MERGE`` statement
@@ -97,12 +106,7 @@ def export_upsert_jdbc(df: DataFrame, url: str, target: str, keys: Sequence[str]
     for key, value in props.items():
         writer = writer.option(key, value)
     writer.save()
-    cols = df.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    merge = (f"MERGE INTO {target} t USING {staging} s ON {on} "
-             f"WHEN MATCHED THEN UPDATE SET {updates} "
-             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
+    merge = merge_statement(target, staging, df.columns, keys)
     jvm = df.sparkSession.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
     try:

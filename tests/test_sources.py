@@ -79,3 +79,25 @@ def test_key_value_store_replaces_values(spark, tmp_out):
     keyvalue.push_to_lists(items, keyvalue.folder_store(tmp_out), "k", "v")
     assert sorted(map(tuple, keyvalue.read_lists(spark, tmp_out).collect())) == [
         ("gifts:v1", "u1"), ("gifts:v1", "u1"), ("gifts:v2", "u2")]
+
+
+def test_database_statements():
+    import datetime as dt
+
+    from marketlake.sources.extracts import day_range_predicate, merge_statement
+    assert day_range_predicate("create_time", dt.date(2026, 3, 31)) == (
+        "create_time >= '2026-03-31 00:00:00' AND create_time < '2026-04-01 00:00:00'")
+    sql = merge_statement("orders_current", "orders_stage", ["order_id", "order_status"], ["order_id"])
+    assert sql == ("MERGE INTO orders_current t USING orders_stage s ON t.order_id = s.order_id "
+                   "WHEN MATCHED THEN UPDATE SET order_status = s.order_status "
+                   "WHEN NOT MATCHED THEN INSERT (order_id, order_status) VALUES (s.order_id, s.order_status)")
+
+
+def test_changes_load_a_row_on_each_distinct_day(spark):
+    import datetime as dt
+
+    from marketlake.sources.extracts import change_rows
+    t = dt.datetime(2026, 3, 2, 23, 0)
+    df = spark.createDataFrame([(1, t, t), (2, t, t + dt.timedelta(hours=2))], "id int, created timestamp_ntz, updated timestamp_ntz")
+    got = sorted((r.id, r.load_dt) for r in change_rows(df, "created", "updated").collect())
+    assert got == [(1, dt.date(2026, 3, 2)), (2, dt.date(2026, 3, 2)), (2, dt.date(2026, 3, 3))]
