@@ -96,6 +96,22 @@ def overwrite_partitions(df: DataFrame, table: str, days: Iterable | None = None
         spark.catalog.dropTempView(view)
 
 
+def store_bucketed(df: DataFrame, table: str, path: str, keys: Sequence[str], buckets: int,
+                   partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a catalog table over ``path``, bucketed and sorted by ``keys``.
+
+    Two tables bucketed the same way on their join key (same key, same bucket count) join and
+    group on that key without a shuffle, for example a large fact table and a large dimension
+    that are joined every day.
+    """
+    writer = (df.write.mode("overwrite").format("parquet").option("path", path)
+              .bucketBy(buckets, *keys).sortBy(*keys))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Rebuild an unpartitioned report folder from scratch."""
     df.write.mode("overwrite").format(fmt).save(path)

@@ -118,3 +118,22 @@ def test_arrival_micros_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [1_772_938_612_345_678, -500_000]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, tmp_out):
+    import os
+
+    from marketlake.sources.warehouse import store_bucketed
+    lines = spark.range(2000).select((F.col("id") % 97).alias("goods_id"), F.col("id").alias("line"))
+    goods = spark.range(97).select(F.col("id").alias("goods_id"), (F.col("id") * 2).alias("price"))
+    a = store_bucketed(lines, "lines_bucketed", os.path.join(tmp_out, "lines"), ["goods_id"], 8)
+    b = store_bucketed(goods, "goods_bucketed", os.path.join(tmp_out, "goods"), ["goods_id"], 8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = a.join(b, "goods_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
