@@ -6,7 +6,8 @@ coarse part (for example a timestamp) and a fine part (tie-breaking columns):
 
 1. rows are counted per ``(key, coarse)``, a partial aggregate;
 2. a running sum over those counts gives each ``(key, coarse)`` group its offset; this window sees
-   one row per distinct coarse value of a key, not one per input row;
+   one row per distinct coarse value of a key, not one per input row (optionally in two levels,
+   outer buckets first, so it sees one row per outer bucket);
 3. each row's position is its group's offset plus its number within ``(key, coarse)``.
 
 Count windows then need no ordered pass either: a tumbling block is ``(position - 1) div n``, and a
@@ -29,14 +30,32 @@ def _asc(c: str | Column, nulls_last: bool) -> Column:
 
 
 def positions_within_key(df: DataFrame, key: str, coarse: str, fine: Sequence[str],
-                         name: str = "position", nulls_last: bool = True) -> DataFrame:
+                         name: str = "position", nulls_last: bool = True,
+                         outer_width: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... within ``key`` in ``(coarse, *fine)`` order.
 
-    Rows equal in every ordering column get distinct, interchangeable positions.
+    With ``outer_width`` (for a numeric ``coarse`` such as epoch seconds, e.g. 60 for minutes)
+    offsets are built in two steps: a running count over the key's outer buckets, then over the
+    coarse values inside each outer bucket, so no window holds more than one row per outer
+    bucket of a key or per coarse value of an outer bucket. Rows equal in every ordering column
+    get distinct, interchangeable positions.
     """
     groups = df.groupBy(key, coarse).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy(_asc(coarse, nulls_last)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(key, coarse, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    earlier = Window.unboundedPreceding, -1
+    if outer_width:
+        outer = F.floor(F.col(coarse) / outer_width).alias("_outer")
+        groups = groups.withColumn("_outer", outer)
+        outer_counts = groups.groupBy(key, "_outer").agg(F.sum("_n").alias("_on"))
+        w_outer = Window.partitionBy(key).orderBy(_asc("_outer", nulls_last)).rowsBetween(*earlier)
+        outer_offsets = outer_counts.select(key, "_outer", F.coalesce(F.sum("_on").over(w_outer), F.lit(0)).alias("_oo"))
+        w_inner = Window.partitionBy(key, "_outer").orderBy(_asc(coarse, nulls_last)).rowsBetween(*earlier)
+        inner = groups.select(key, "_outer", coarse, F.coalesce(F.sum("_n").over(w_inner), F.lit(0)).alias("_io"))
+        keys_outer = [inner[key].eqNullSafe(outer_offsets[key]), inner["_outer"].eqNullSafe(outer_offsets["_outer"])]
+        offsets = (inner.join(outer_offsets, keys_outer)
+                   .select(inner[key], inner[coarse], (F.col("_oo") + F.col("_io")).alias("_offset")))
+    else:
+        before = Window.partitionBy(key).orderBy(_asc(coarse, nulls_last)).rowsBetween(*earlier)
+        offsets = groups.select(key, coarse, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     joined = df.join(offsets, [df[key].eqNullSafe(offsets[key]), df[coarse].eqNullSafe(offsets[coarse])])
     joined = joined.select(df["*"], offsets["_offset"])
     fine_order = [_asc(c, nulls_last) for c in fine] or [F.lit(0)]

@@ -30,11 +30,14 @@ def test_positions_equal_row_number_with_hot_key_and_ties(spark):
              rnd.choice(["a", "b", None]), rnd.randint(1, 9)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "k string, ts bigint, u string, v bigint")
     got = positions_within_key(df, "k", "ts", ["u", "v"])
+    nested = positions_within_key(df, "k", "ts", ["u", "v"], outer_width=7)
     w = Window.partitionBy("k").orderBy(F.col("ts").asc_nulls_last(), F.col("u").asc_nulls_last(),
                                         F.col("v").asc_nulls_last())
     want = df.withColumn("position", F.row_number().over(w))
     key = ["k", "ts", "u", "v", "position"]
-    assert sorted(map(tuple, got.select(*key).collect()), key=str) == sorted(map(tuple, want.select(*key).collect()), key=str)
+    expected = sorted(map(tuple, want.select(*key).collect()), key=str)
+    assert sorted(map(tuple, got.select(*key).collect()), key=str) == expected
+    assert sorted(map(tuple, nested.select(*key).collect()), key=str) == expected
 
 
 def test_sliding_sums_equal_window_frame(spark):
