@@ -10,13 +10,14 @@ Order of work, each step reading what the previous one stored:
 4. order facts, the wide order-line table and the sales reports for the range.
 
 Every table is partitioned by day and written with a dynamic partition overwrite, so only the
-days in range are replaced and rerunning a range is idempotent. The job returns one row per
-(table, day) with the rows stored.
+days in range are replaced and rerunning a range is idempotent. Independent writes run as
+concurrent Spark jobs. The job returns one row per (table, day) with the rows stored.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,14 @@ def _in_range(col, start, end):
 
 
 def refresh_reports(spark: SparkSession, source_dir: str, out: str | None = None,
-                    start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+                    start: _dt.date | None = None, end: _dt.date | None = None,
+                    parallel_writes: int = 4) -> DataFrame:
+    """Refresh every stored table for days ``[start, end]`` (default: all days of the log).
+
+    Tables are written in three waves (details and order facts; summaries; look-back reports);
+    the writes of a wave are independent Spark jobs and are submitted ``parallel_writes`` at a
+    time, so small report jobs share the executors instead of queueing one after another.
+    """
     out = out or fresh_dir(spark, "warehouse")
     log = read_source(spark, source_dir, "action_log")
     if start is None or end is None:
@@ -47,42 +55,43 @@ def refresh_reports(spark: SparkSession, source_dir: str, out: str | None = None
     raw = log.where(F.col("dt").between(*keys))
     written: dict[str, DataFrame] = {}
 
-    def put(name: str, df: DataFrame, day_col: str = "dt") -> DataFrame:
-        stored = store(df.where(_in_range(day_col, start, end)), f"{out}/{name}", [day_col], dynamic=True)
-        written[name] = stored
-        return stored
-
-    cleaned = b.clean_all_actions(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    for name, act in DETAIL.items():
-        put(name, b.detail_of(cleaned, act))
-    cleaned.unpersist()
-
-    launches = written["clean_launches"]
-    put("device_activity", b.device_activity(launches))
-    activity = load_stored(spark, f"{out}/device_activity", written["device_activity"].schema)
-    put("new_devices", b.new_devices(activity))
-    put("new_user_growth", b.new_user_growth(activity))
-    put("active_user_growth", b.active_user_growth(activity))
-    put("daily_churn", b.daily_churn(activity))
-    put("launch_totals", b.launch_totals(activity))
-    put("launch_frequency", b.launch_frequency(activity))
-    put("platform_distribution", b.platform_distribution(launches))
-    put("network_distribution", b.network_distribution(launches))
-    put("crash_summary", b.crash_summary(written["clean_crashes"]))
+    def wave(tables: dict[str, DataFrame]) -> None:
+        def put(item):
+            name, df = item
+            return name, store(df.where(_in_range("dt", start, end)), f"{out}/{name}", ["dt"], dynamic=True)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            written.update(pool.map(put, tables.items()))
 
     items = read_source(spark, source_dir, "order_item")
     orders = read_source(spark, source_dir, "user_order")
     items_in_range = items.where(F.col("dt").between(*keys))
-    put("order_item", c.clean_order_items(items_in_range))
-    put("user_order", c.clean_orders(orders.where(F.col("dt").between(*keys))))
-    wide = c.order_goods_wide(items_in_range, read_source(spark, source_dir, "goods_info"),
-                              read_source(spark, source_dir, "category_code"))
-    put("order_goods_wide", wide)
-    stored_wide = written["order_goods_wide"]
-    put("goods_sales", c.goods_sales(stored_wide))
-    put("top_categories", c.top_categories(stored_wide))
-    put("daily_gmv", c.daily_gmv(orders))
-    put("conversion_funnel", c.conversion_funnel(launches, written["clean_item_views"], orders))
+    cleaned = b.clean_all_actions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wave({**{name: b.detail_of(cleaned, act) for name, act in DETAIL.items()},
+              "order_item": c.clean_order_items(items_in_range),
+              "user_order": c.clean_orders(orders.where(F.col("dt").between(*keys))),
+              "order_goods_wide": c.order_goods_wide(items_in_range, read_source(spark, source_dir, "goods_info"),
+                                                     read_source(spark, source_dir, "category_code")),
+              "daily_gmv": c.daily_gmv(orders)})
+    finally:
+        cleaned.unpersist()
+
+    launches, wide = written["clean_launches"], written["order_goods_wide"]
+    wave({"device_activity": b.device_activity(launches),
+          "platform_distribution": b.platform_distribution(launches),
+          "network_distribution": b.network_distribution(launches),
+          "crash_summary": b.crash_summary(written["clean_crashes"]),
+          "goods_sales": c.goods_sales(wide),
+          "top_categories": c.top_categories(wide),
+          "conversion_funnel": c.conversion_funnel(launches, written["clean_item_views"], orders)})
+
+    activity = load_stored(spark, f"{out}/device_activity", written["device_activity"].schema)
+    wave({"new_devices": b.new_devices(activity),
+          "new_user_growth": b.new_user_growth(activity),
+          "active_user_growth": b.active_user_growth(activity),
+          "daily_churn": b.daily_churn(activity),
+          "launch_totals": b.launch_totals(activity),
+          "launch_frequency": b.launch_frequency(activity)})
 
     summaries = [df.groupBy(F.col("dt")).agg(F.count(F.lit(1)).alias("rows"))
                  .select(F.lit(name).alias("table"), "dt", "rows") for name, df in written.items()]
