@@ -60,12 +60,13 @@ def decode_action_records(records: DataFrame) -> DataFrame:
 
 
 def land_records(records: DataFrame, out: str, checkpoint: str | None = None) -> StreamingQuery | None:
-    """Land decoded records under ``dt=/act=``; a stream is checkpointed, a table overwrites."""
+    """Land decoded records under ``dt=/act=`` (a few files per folder); a stream is checkpointed,
+    a table overwrites."""
     lines = decode_action_records(records)
     if lines.isStreaming:
-        return (lines.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-                .partitionBy("dt", "act").trigger(availableNow=True).start())
-    lines.write.mode("overwrite").partitionBy("dt", "act").parquet(out)
+        return (lines.repartition("dt", "act").writeStream.format("parquet").option("path", out)
+                .option("checkpointLocation", checkpoint).partitionBy("dt", "act").trigger(availableNow=True).start())
+    lines.hint("rebalance", "dt", "act").write.mode("overwrite").partitionBy("dt", "act").parquet(out)
     return None
 
 
