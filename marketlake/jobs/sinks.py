@@ -107,7 +107,8 @@ def register_log_partitions(spark: SparkSession, source_dir: str, out: str | Non
     folder as a partition; a second registration changes nothing. Returns rows per partition."""
     log = read_source(spark, source_dir, "action_log")
     out = out or fresh_dir(spark, "raw_action_log")
-    log.select("log", "arrived_at", "agent_host", "dt", "act").write.mode("overwrite").partitionBy("dt", "act").parquet(out)
+    (log.select("log", "arrived_at", "agent_host", "dt", "act").hint("rebalance", "dt", "act")
+     .write.mode("overwrite").partitionBy("dt", "act").parquet(out))
     table = table or _table_name("raw_action_log")
     parts = [({"dt": r.dt, "act": r.act}, f"{out}/dt={r.dt}/act={r.act}")
              for r in log.select("dt", "act").distinct().collect()]
@@ -124,7 +125,8 @@ def rerun_landed_day(spark: SparkSession, log: DataFrame, table: str, out: str,
     """Reload one landed day: detach its partitions, replace its folders, attach them again."""
     for spec, _ in parts:
         warehouse.drop_partition(spark, table, spec)
-    rows = log.where(F.col("dt") == F.lit(day)).select("log", "arrived_at", "agent_host", "dt", "act")
+    rows = (log.where(F.col("dt") == F.lit(day)).select("log", "arrived_at", "agent_host", "dt", "act")
+            .hint("rebalance", "dt", "act"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt", "act").parquet(out))
     warehouse.add_partitions(spark, table, parts)

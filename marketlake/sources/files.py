@@ -156,7 +156,8 @@ def rebalance_output(df: DataFrame, path: str, n: int, how: str = "round_robin",
 def partition_output_by(df: DataFrame, path: str, rule: Column, name: str = "part",
                         fmt: str = "parquet") -> None:
     """Place rows in sub-folders by a computed rule column (``<name>=<value>``)."""
-    df.withColumn(name, rule).write.mode("overwrite").partitionBy(name).format(fmt).save(path)
+    (df.withColumn(name, rule).hint("rebalance", name)
+     .write.mode("overwrite").partitionBy(name).format(fmt).save(path))
 
 
 def count_data_files(spark: SparkSession, path: str) -> DataFrame:

@@ -79,7 +79,7 @@ def overwrite_partitions(df: DataFrame, table: str, days: Iterable | None = None
     written = Observation("written_days")
     try:
         (df.select(*cols).observe(written, F.collect_set(day_col).alias("days"))
-         .write.insertInto(table, overwrite=True))
+         .hint("rebalance", day_col).write.insertInto(table, overwrite=True))
     finally:
         spark.conf.set(key, before)
     if days is None:
