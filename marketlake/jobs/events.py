@@ -14,16 +14,19 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "action_log")
 
 
-def _timed(spark: SparkSession, source_dir: str, need_device: bool = True) -> DataFrame:
+def _timed(spark: SparkSession, source_dir: str, need_device: bool = True, keep_line: bool = False) -> DataFrame:
     """Timed action rows, parsed once and stored in the shared folder: the watermark reads them
-    once per bucket level, and a stored table also cuts the lineage."""
+    once per bucket level, and a stored table also cuts the lineage. The raw line is kept only
+    when the result shows it."""
     rows = ev.timed_actions(_log(spark, source_dir), need_device)
+    if not keep_line:
+        rows = rows.drop("log")
     return store(rows, fresh_dir(spark, "timed_actions"))
 
 
 def arrival_disorder(spark: SparkSession, source_dir: str) -> DataFrame:
     log = _log(spark, source_dir)
-    return ev.arrival_disorder(log, _timed(spark, source_dir, need_device=False))
+    return ev.arrival_disorder(log, _timed(spark, source_dir, need_device=False, keep_line=True))
 
 
 def event_time_windows(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
