@@ -130,6 +130,15 @@ def epoch_ms_to_utc(ms: str | Column) -> Column:
     return F.timestamp_add("MILLISECOND", _col(ms), F.expr(EPOCH_NTZ))
 
 
+def utc_wall_clock(df: DataFrame, col: str) -> Column:
+    """A timestamp column as UTC wall clock (``timestamp_ntz``) whatever the session time zone:
+    an instant (``timestamp``) is converted through its epoch microseconds, a wall-clock value
+    stays as it is."""
+    if isinstance(df.schema[col].dataType, T.TimestampType):
+        return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(col)), F.expr(EPOCH_NTZ))
+    return F.col(col).cast("timestamp_ntz")
+
+
 def epoch_s_to_utc(seconds: str | Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz``."""
     return F.timestamp_add("SECOND", _col(seconds), F.expr(EPOCH_NTZ))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import epoch_ms_to_utc
+from marketlake.functions.columns import epoch_ms_to_utc, utc_wall_clock
 from marketlake.plans.behavior import calendar, has_device, on_calendar
 
 
@@ -33,7 +33,7 @@ def flatten_actions(posts: DataFrame, body: str = "body", arrival: str = "receiv
     parsed = F.from_json(F.col(body), "map<string,variant>")
     envelope = F.map_filter(parsed, lambda k, v: k != F.lit("data"))
     data = F.try_variant_get(parsed.getItem("data"), "$", "array<variant>")
-    exploded = posts.select("post_id", F.col(arrival).alias("_arrived"), envelope.alias("_env"),
+    exploded = posts.select("post_id", utc_wall_clock(posts, arrival).alias("_arrived"), envelope.alias("_env"),
                             F.posexplode(data).alias("action_index", "_action"))
     action = F.coalesce(F.try_variant_get(F.col("_action"), "$", "map<string,variant>"),
                         F.create_map().cast("map<string,variant>"))
@@ -41,7 +41,7 @@ def flatten_actions(posts: DataFrame, body: str = "body", arrival: str = "receiv
     merged = F.map_concat(
         F.map_filter("_env", lambda k, v: ~F.array_contains(F.map_keys(F.col("_a")), k)), F.col("_a"))
     acttime = F.try_variant_get(F.col("_a").getItem("acttime"), "$", "bigint")
-    event_time = F.coalesce(epoch_ms_to_utc(acttime), F.col("_arrived").cast("timestamp_ntz"))
+    event_time = F.coalesce(epoch_ms_to_utc(acttime), F.col("_arrived"))
     act = F.try_variant_get(F.col("_a").getItem("act"), "$", "string")
     extra = [F.try_variant_get(merged.getItem(f), "$", "string").alias(f) for f in fields]
     return with_action.select(

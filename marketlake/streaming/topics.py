@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.functions.columns import day_from_key, epoch_ms_to_utc, with_json_fields
+from marketlake.functions.columns import day_from_key, epoch_ms_to_utc, utc_wall_clock, with_json_fields
 from marketlake.plans.behavior import ACTION_FIELDS, COMMON_FIELDS, has_device
 
 KAFKA_FORMAT = "kafka"
@@ -51,7 +51,7 @@ def decode_action_records(records: DataFrame) -> DataFrame:
     """Topic records (``value`` bytes or text, record ``timestamp``) to raw action lines routed by
     event day and action type: the day comes from ``acttime``, else the record time."""
     lines = records.select("topic", "partition", "offset", F.col("value").cast("string").alias("log"),
-                           F.col("timestamp").cast("timestamp_ntz").alias("arrived_at"))
+                           utc_wall_clock(records, "timestamp").alias("arrived_at"))
     parsed = with_json_fields(lines, "log", [("act", "act", "int"), ("acttime", "acttime", "bigint")],
                               keep=lines.columns)
     event_time = F.coalesce(epoch_ms_to_utc("acttime"), F.col("arrived_at"))

@@ -39,3 +39,15 @@ def test_decode_and_resume_offsets(spark):
     lines = {(r.partition, r.offset): (r.dt, r.act) for r in decode_action_records(records).collect()}
     assert lines[(0, 0)] == (dt.date(2026, 3, 2), "3") and lines[(1, 0)] == (dt.date(2026, 3, 2), None)
     assert sorted(map(tuple, next_offsets(records).collect())) == [("actions", 0, 2), ("actions", 1, 1)]
+
+
+def test_instant_record_times_land_as_utc_wall_clock(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        records = spark.sql("SELECT 'actions' AS topic, 0 AS partition, 0L AS offset, "
+                            "CAST('{\"act\":2}' AS BINARY) AS value, TIMESTAMP'2026-03-02 08:30:00' AS timestamp")
+        row = decode_action_records(records).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.arrived_at == dt.datetime(2026, 3, 2, 0, 30) and row.dt == dt.date(2026, 3, 2)
