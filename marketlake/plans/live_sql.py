@@ -61,16 +61,17 @@ FROM gift_record"""
 
 _TYPE = "CASE type WHEN 'video_info' THEN 'videoInfo' WHEN 'gift_record' THEN 'giftRecord' ELSE type END"
 
-ROUTE_LIVE_LOGS_SQL = f"""SELECT {_TYPE} AS route,
-  CAST(to_timestamp(CASE WHEN regexp_full_match(trim(start_time), '[+-]?[0-9]+') THEN TRY_CAST(trim(start_time) AS BIGINT) END) AS DATE) AS dt,
+_START_SECONDS = ("CASE WHEN regexp_full_match(trim(start_time), '[+-]?[0-9]+') "
+                  "THEN TRY_CAST(trim(start_time) AS BIGINT) END")
+
+ROUTE_LIVE_LOGS_SQL = f"""SELECT {_TYPE} AS route, CAST(make_timestamp({_START_SECONDS} * 1000000) AS DATE) AS dt,
   vid, uid FROM video_info
 UNION ALL
-SELECT {_TYPE}, CAST(to_timestamp(timestamp) AS DATE), vid, uid FROM gift_record"""
+SELECT {_TYPE}, CAST(make_timestamp(timestamp * 1000000) AS DATE), vid, uid FROM gift_record"""
 
-LIVE_ACTIVITY_FEED_SQL = """SELECT vid, uid, 'start' AS kind,
-  CAST(to_timestamp(CASE WHEN regexp_full_match(trim(start_time), '[+-]?[0-9]+') THEN TRY_CAST(trim(start_time) AS BIGINT) END) AS TIMESTAMP) AS at
+LIVE_ACTIVITY_FEED_SQL = f"""SELECT vid, uid, 'start' AS kind, make_timestamp({_START_SECONDS} * 1000000) AS at
 FROM video_info
 UNION ALL
-SELECT vid, uid, 'gift', CAST(to_timestamp(timestamp) AS TIMESTAMP) FROM gift_record"""
+SELECT vid, uid, 'gift', make_timestamp(timestamp * 1000000) FROM gift_record"""
 
 LARGE_GIFTS_SQL = f"""SELECT uid, vid, {_GOLD} AS gold, timestamp FROM gift_record WHERE {_GOLD} >= 100"""
