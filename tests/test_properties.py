@@ -35,3 +35,33 @@ def test_word_count_matches_the_rule(spark, texts):
     real = [t for t in texts if t is not None]
     assert (size.lines or 0) == sum(len(t.split("\n")) for t in real)
     assert (size.total_chars or 0) == sum(len(t) - t.count("\n") for t in real)
+
+
+DAYS = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(min_value=0, max_value=20)),
+                min_size=1, max_size=25)
+
+
+def python_churn(pairs):
+    import datetime as dt
+    active = {(x, d) for x, d in pairs}
+    lo, hi = min(d for _, d in active), max(d for _, d in active)
+    churned = set()
+    for day in range(lo + 7, hi + 1):
+        for x in {x for x, _ in active}:
+            if (x, day - 7) in active and not any((x, d) in active for d in range(day - 6, day + 1)):
+                churned.add((dt.date(2026, 3, 1) + dt.timedelta(days=day), x))
+    return churned
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(DAYS)
+def test_churn_matches_the_definition(spark, pairs):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from marketlake.plans.behavior import churned_devices
+    rows = sorted({(dt.date(2026, 3, 1) + dt.timedelta(days=d), x) for x, d in pairs})
+    activity = spark.createDataFrame(rows, "dt date, xaid string").withColumn("times", F.lit(1).cast("bigint"))
+    got = {(r.dt, r.xaid) for r in churned_devices(activity).collect()}
+    assert got == python_churn(pairs)
