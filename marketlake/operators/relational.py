@@ -48,10 +48,17 @@ def join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str =
     return left.join(right, _cols(on), how)
 
 
-def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Cartesian product, for inputs whose sizes are known to be small (a calendar by a handful of
-    labels). Large inputs need a key: use ``join`` instead."""
-    return left.crossJoin(right)
+def join_cross(left: DataFrame, right: DataFrame, max_right_rows: int = 10_000) -> DataFrame:
+    """Cartesian product with a small right side (a handful of labels, a short calendar).
+
+    The right side's size is proven first (one count) and broadcast; above ``max_right_rows`` the
+    product is refused, since pairing every row with a large side is never a plan that scales:
+    such inputs need a join key.
+    """
+    rows = right.count()
+    if rows > max_right_rows:
+        raise ValueError(f"right side has {rows} rows, more than {max_right_rows}; join on a key instead")
+    return left.crossJoin(F.broadcast(right))
 
 
 def join_scalars(*frames: DataFrame, on: str = "dt") -> DataFrame:

@@ -112,3 +112,12 @@ def test_routing_expressions(spark):
     assert split["even"].count() == 5 and split["odd"].count() == 5
     lines = spark.createDataFrame([('{"platform":"2"}',), ("bad",), ('{"platform":1}',)], "log string")
     assert [row.r for row in lines.select(routing.platform_route("log").alias("r")).collect()] == ["ios", "other", "android"]
+
+
+def test_cross_join_needs_a_small_right_side(spark):
+    import pytest
+    days = spark.range(3).withColumnRenamed("id", "day")
+    labels = spark.createDataFrame([("android",), ("ios",)], "ty string")
+    assert r.join_cross(days, labels).count() == 6
+    with pytest.raises(ValueError):
+        r.join_cross(labels, days, max_right_rows=2)
