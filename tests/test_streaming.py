@@ -119,3 +119,25 @@ def test_event_windows_stream_final_rows(spark, tmp_out):
     start = dt.datetime(2026, 3, 2, 10, 0)
     assert got == [(start, 3), (start + dt.timedelta(seconds=3), 1)]
     assert spark.table("windows_out").where(F.col("cnt") > 0).count() == 2
+
+
+def test_allowed_lateness_revises_a_window(spark, tmp_out):
+    src = os.path.join(tmp_out, "src")
+    base = 1_772_445_600_000
+    # the last row is late for a 10 s delay but within 2 s of grace; the row before it lets Spark's
+    # late-row filter, which uses the previous batch's watermark, catch up
+    times = [1000, 13_500, 14_000, 2000]
+    _write_batches(src, [pd.DataFrame({"xaid": ["d1"], "acttime": [base + t]}) for t in times])
+
+    def stream():
+        return windows.with_event_time(stream_files(spark, src, "parquet", "xaid string, acttime bigint",
+                                                    max_files_per_trigger=1))
+
+    _run_memory(windows.event_windows(stream(), "xaid", 3000, 10_000), "strict_out")
+    start = dt.datetime(2026, 3, 2, 10, 0)
+    assert [(r.window_start, r.cnt) for r in spark.table("strict_out").where(F.col("window_start") == start).collect()] == [(start, 1)]
+    out, ckpt = os.path.join(tmp_out, "revisions"), os.path.join(tmp_out, "ckpt")
+    windows.write_windows(windows.event_windows(stream(), "xaid", 3000, 10_000, grace_ms=2000), out, ckpt,
+                          mode="update").awaitTermination()
+    final = windows.final_revisions(spark.read.parquet(out))
+    assert [(r.window_start, r.cnt) for r in final.where(F.col("window_start") == start).collect()] == [(start, 2)]
