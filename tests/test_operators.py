@@ -121,3 +121,24 @@ def test_cross_join_needs_a_small_right_side(spark):
     assert r.join_cross(days, labels).count() == 6
     with pytest.raises(ValueError):
         r.join_cross(labels, days, max_right_rows=2)
+
+
+def test_time_windows_and_stream_merges(spark):
+    import datetime as dt
+
+    from marketlake.streaming import windows
+    t = dt.datetime(2026, 3, 2, 10, 0, 0)
+    df = spark.createDataFrame([("a", 2, t), ("a", 3, t + dt.timedelta(seconds=1)), ("a", 5, t + dt.timedelta(seconds=2)),
+                                ("b", 1, t)], "k string, v long, at timestamp_ntz")
+    tumbling = {(r.k, r.window.start): r.total for r in
+                windows.processing_time_windows(df, ["k"], "2 seconds", value="v", time_col=F.col("at")).collect()}
+    assert tumbling == {("a", t): 5, ("a", t + dt.timedelta(seconds=2)): 5, ("b", t): 1}
+    sliding = windows.processing_time_windows(df, ["k"], "2 seconds", "1 second", time_col=F.col("at"))
+    assert sum(r.total for r in sliding.collect()) == 8   # each row falls in two windows
+    tagged = routing.tag_routes(df, {"big": F.col("v") >= 3, "small": F.col("v") < 3})
+    assert sorted((r.v, r.route) for r in tagged.collect()) == [(1, "small"), (2, "small"), (3, "big"), (5, "big")]
+    merged = routing.stream_connect(df.where("k = 'a'"), df.where("k = 'b'"),
+                                    lambda x: x.select("k", (F.col("v") * 10).alias("v")),
+                                    lambda x: x.select("k", F.col("v")))
+    assert sorted(r.v for r in merged.collect()) == [1, 20, 30, 50]
+    assert routing.stream_union(df, df).count() == 8
