@@ -141,3 +141,20 @@ def test_allowed_lateness_revises_a_window(spark, tmp_out):
                           mode="update").awaitTermination()
     final = windows.final_revisions(spark.read.parquet(out))
     assert [(r.window_start, r.cnt) for r in final.where(F.col("window_start") == start).collect()] == [(start, 2)]
+
+
+def test_slowest_input_holds_windows_open(spark, tmp_out):
+    base = 1_772_445_600_000
+    fast, slow = os.path.join(tmp_out, "fast"), os.path.join(tmp_out, "slow")
+    _write_batches(fast, [pd.DataFrame({"xaid": ["d1"], "acttime": [base]}),
+                          pd.DataFrame({"xaid": ["d1"], "acttime": [base + 30_000]})])
+    _write_batches(slow, [pd.DataFrame({"xaid": ["d2"], "acttime": [base + 1000]})])
+
+    def stream(folder):
+        return windows.with_event_time(stream_files(spark, folder, "parquet", "xaid string, acttime bigint",
+                                                    max_files_per_trigger=1))
+
+    _run_memory(windows.multi_input_windows([stream(fast)], "xaid", 3000, 10_000), "one_input_out")
+    assert spark.table("one_input_out").count() == 1          # the fast input alone closes [0 s, 3 s)
+    _run_memory(windows.multi_input_windows([stream(fast), stream(slow)], "xaid", 3000, 10_000), "two_inputs_out")
+    assert spark.table("two_inputs_out").count() == 0         # the slow input keeps it open
