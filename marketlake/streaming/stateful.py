@@ -28,14 +28,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def _combined(frames: Iterator[pd.DataFrame], seq: str) -> pd.DataFrame:
+def _combined(frames: Iterator[pd.DataFrame], seq: str | list[str]) -> pd.DataFrame:
+    """One key's rows of a micro-batch in sequence order (several columns allowed, NULLs last)."""
     parts = [f for f in frames if len(f)]
     if not parts:
         return pd.DataFrame()
-    return pd.concat(parts, ignore_index=True).sort_values(seq, kind="stable")
+    by = [seq] if isinstance(seq, str) else list(seq)
+    return pd.concat(parts, ignore_index=True).sort_values(by, kind="stable", na_position="last")
 
 
-def count_tumbling(df: DataFrame, key: str, value: str, seq: str, n: int) -> DataFrame:
+def count_tumbling(df: DataFrame, key: str, value: str, seq: str | list[str], n: int) -> DataFrame:
     """``(key, window_no, total)`` for each full block of ``n`` rows per key, in ``seq`` order."""
 
     def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -55,7 +57,7 @@ def count_tumbling(df: DataFrame, key: str, value: str, seq: str, n: int) -> Dat
         "append", GroupStateTimeout.NoTimeout)
 
 
-def count_sliding(df: DataFrame, key: str, value: str, seq: str, n: int) -> DataFrame:
+def count_sliding(df: DataFrame, key: str, value: str, seq: str | list[str], n: int) -> DataFrame:
     """``(key, seq_no, total)`` on every row: the sum of the key's last ``n`` rows (fewer at first)."""
 
     def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

@@ -158,3 +158,20 @@ def test_slowest_input_holds_windows_open(spark, tmp_out):
     assert spark.table("one_input_out").count() == 1          # the fast input alone closes [0 s, 3 s)
     _run_memory(windows.multi_input_windows([stream(fast), stream(slow)], "xaid", 3000, 10_000), "two_inputs_out")
     assert spark.table("two_inputs_out").count() == 0         # the slow input keeps it open
+
+
+def test_count_windows_on_the_gift_stream_equal_the_batch_queries(spark):
+    from marketlake.plans import live
+    from marketlake.sources.files import read_source
+    from marketlake.streaming.sources import stream_table_file
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    order = ["timestamp", "uid", "good_id", "gold"]
+    gifts = live.counted_gifts(stream_table_file(spark, source, "gift_record"))
+    _run_memory(stateful.count_tumbling(gifts, "vid", "gold_value", order, 5), "gift_blocks_out")
+    gifts = live.counted_gifts(stream_table_file(spark, source, "gift_record"))
+    _run_memory(stateful.count_sliding(gifts, "vid", "gold_value", order, 5), "gift_rolling_out")
+    batch = read_source(spark, source, "gift_record")
+    blocks = sorted(map(tuple, spark.table("gift_blocks_out").collect()))
+    assert blocks == sorted(map(tuple, live.count_window_gold(batch).collect())) and blocks
+    rolling = sorted(map(tuple, spark.table("gift_rolling_out").collect()))
+    assert rolling == sorted(map(tuple, live.rolling_gift_gold(batch).collect()))
