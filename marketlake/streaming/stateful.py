@@ -28,13 +28,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def _combined(frames: Iterator[pd.DataFrame], seq: str | list[str]) -> pd.DataFrame:
-    """One key's rows of a micro-batch in sequence order (several columns allowed, NULLs last)."""
+def _combined(frames: Iterator[pd.DataFrame], seq: str | list[str], nulls: str = "last") -> pd.DataFrame:
+    """One key's rows of a micro-batch in sequence order (several columns allowed)."""
     parts = [f for f in frames if len(f)]
     if not parts:
         return pd.DataFrame()
     by = [seq] if isinstance(seq, str) else list(seq)
-    return pd.concat(parts, ignore_index=True).sort_values(by, kind="stable", na_position="last")
+    return pd.concat(parts, ignore_index=True).sort_values(by, kind="stable", na_position=nulls)
 
 
 def count_tumbling(df: DataFrame, key: str, value: str, seq: str | list[str], n: int) -> DataFrame:
@@ -53,7 +53,8 @@ def count_tumbling(df: DataFrame, key: str, value: str, seq: str | list[str], n:
         yield pd.DataFrame(out, columns=[key, "window_no", "total"])
 
     return df.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, window_no long, total long", "pending array<long>, emitted long",
+        step, f"{key} {df.schema[key].dataType.simpleString()}, window_no long, total long",
+        "pending array<long>, emitted long",
         "append", GroupStateTimeout.NoTimeout)
 
 
@@ -72,7 +73,8 @@ def count_sliding(df: DataFrame, key: str, value: str, seq: str | list[str], n:
         yield pd.DataFrame(out, columns=[key, "seq_no", "total"])
 
     return df.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, seq_no long, total long", "recent array<long>, seen long",
+        step, f"{key} {df.schema[key].dataType.simpleString()}, seq_no long, total long",
+        "recent array<long>, seen long",
         "append", GroupStateTimeout.NoTimeout)
 
 
@@ -93,33 +95,41 @@ def tag_late_rows(df: DataFrame, key: str, time_ms: str, size_ms: int, seq: str)
                             "late": late.astype(bool)})
 
     return df.groupBy(key).applyInPandasWithState(
-        step, f"{key} string, {time_ms} long, {seq} long, window_start_ms long, late boolean",
+        step, f"{key} {df.schema[key].dataType.simpleString()}, {time_ms} long, {seq} long, window_start_ms long, late boolean",
         "unused int", "append", GroupStateTimeout.NoTimeout)
 
 
-def _native(value):
-    if value is None or (isinstance(value, float) and value != value):
+def _native(value, data_type: T.DataType):
+    """A pandas cell as the Python value of ``data_type`` (pandas widens nullable integers to
+    floats and NULLs to NaN)."""
+    if value is None or (isinstance(value, float) and value != value) or value is pd.NaT:
         return None
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
-    return value.item() if hasattr(value, "item") else value
+    value = value.item() if hasattr(value, "item") else value
+    if isinstance(data_type, T.IntegralType):
+        return int(value)
+    return value
 
 
-def keyed_changelog(df: DataFrame, key: str, seq: str, cols: list[str], schema: str) -> DataFrame:
+def keyed_changelog(df: DataFrame, key: str, seq: str | list[str], cols: list[str], schema: str,
+                    nulls: str = "last") -> DataFrame:
     """``(key, seq_no, is_add, *cols)``: per key, the first row is added; each later row first
-    retracts the current row, then is added. ``schema`` gives ``cols`` as DDL."""
+    retracts the current row, then is added. ``schema`` gives ``cols`` as DDL; rows of a key are
+    taken in ``seq`` order with NULLs ``nulls`` (first or last)."""
     row_type = T._parse_datatype_string(schema)
-    out_type = T.StructType([T.StructField(key, T.StringType()), T.StructField("seq_no", T.LongType()),
+    out_type = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("seq_no", T.LongType()),
                              T.StructField("is_add", T.BooleanType()), *row_type.fields])
     state_type = T.StructType([T.StructField("current", row_type), T.StructField("emitted", T.LongType())])
+    types = [f.dataType for f in row_type.fields]
 
     def step(k: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         current, emitted = (state.get[0], state.get[1]) if state.exists else (None, 0)
         current = tuple(current) if current is not None else None
-        rows = _combined(frames, seq)
+        rows = _combined(frames, seq, nulls)
         out = []
         for rec in (rows[cols].itertuples(index=False, name=None) if len(rows) else []):
-            rec = tuple(_native(v) for v in rec)
+            rec = tuple(_native(v, t) for v, t in zip(rec, types))
             if current is not None:
                 emitted += 1
                 out.append((k[0], emitted, False, *current))

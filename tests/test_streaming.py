@@ -175,3 +175,20 @@ def test_count_windows_on_the_gift_stream_equal_the_batch_queries(spark):
     assert blocks == sorted(map(tuple, live.count_window_gold(batch).collect())) and blocks
     rolling = sorted(map(tuple, spark.table("gift_rolling_out").collect()))
     assert rolling == sorted(map(tuple, live.rolling_gift_gold(batch).collect()))
+
+
+def test_keyed_changelog_on_the_order_stream_equals_the_batch_changelog(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake.plans.history import status_changelog
+    from marketlake.sources.files import read_source
+    from marketlake.streaming.sources import stream_table_file
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    orders = stream_table_file(spark, source, "user_order").where(F.col("order_id").isNotNull())
+    log = stateful.keyed_changelog(orders, "order_id", ["update_time", "order_status", "pay_id"],
+                                   ["order_status", "pay_id", "update_time"],
+                                   "order_status int, pay_id long, update_time timestamp_ntz", nulls="first")
+    _run_memory(log, "order_changelog_out")
+    got = sorted(map(tuple, spark.table("order_changelog_out").collect()), key=str)
+    want = sorted(map(tuple, status_changelog(read_source(spark, source, "user_order")).collect()), key=str)
+    assert got == want and got
