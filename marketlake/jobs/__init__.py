@@ -3,6 +3,7 @@
 Every job takes ``(spark, source_dir)`` and optionally ``out``, the folder to store into; without
 it the job takes a fresh folder under the session's shared checkpoint folder. Jobs whose result is
 a stored table return that table as read back, so the caller sees exactly what was written.
+Intermediate tables that a plan reads more than once are staged the same way (``staged``).
 """
 
 from __future__ import annotations
