@@ -101,3 +101,15 @@ def test_changes_load_a_row_on_each_distinct_day(spark):
     df = spark.createDataFrame([(1, t, t), (2, t, t + dt.timedelta(hours=2))], "id int, created timestamp_ntz, updated timestamp_ntz")
     got = sorted((r.id, r.load_dt) for r in change_rows(df, "created", "updated").collect())
     assert got == [(1, dt.date(2026, 3, 2)), (2, dt.date(2026, 3, 2)), (2, dt.date(2026, 3, 3))]
+
+
+def test_typed_tab_separated_text(spark, tmp_out):
+    import datetime as dt
+    path = os.path.join(tmp_out, "t.tsv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('1\tzs\t2026-03-01\ttrue\n2\t"ls\t\\N\tfalse\n3\t\\N\tnot-a-day\ttrue\n')
+    df = files.read_delimited(spark, path, "id int, name string, day date, flag boolean")
+    got = sorted(map(tuple, df.collect()))
+    assert got[0] == (1, "zs", dt.date(2026, 3, 1), True)
+    assert got[1] == (2, '"ls', None, False)      # quotes are plain text, \N is NULL
+    assert got[2][0] == 3 and got[2][1] is None and got[2][2] is None
