@@ -192,3 +192,15 @@ def test_keyed_changelog_on_the_order_stream_equals_the_batch_changelog(spark):
     got = sorted(map(tuple, spark.table("order_changelog_out").collect()), key=str)
     want = sorted(map(tuple, status_changelog(read_source(spark, source, "user_order")).collect()), key=str)
     assert got == want and got
+
+
+def test_per_batch_word_counts_add_up_to_the_whole_count(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake.jobs import streams, text
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    per_batch = streams.batch_word_count(spark, source)
+    summed = per_batch.groupBy("word").agg(F.sum("count").alias("count"))
+    whole = text.word_count(spark, source)
+    assert sorted(map(tuple, summed.collect())) == sorted(map(tuple, whole.collect()))
+    assert per_batch.select("batch_id").distinct().count() >= 1
