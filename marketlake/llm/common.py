@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +82,33 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
                                                                        F.col("least").alias("low"))
         up = smaller.select("high", F.col("least").alias("low"))
         pairs = staged(spark, down.unionAll(up).distinct(), "components")
+
+
+def fold(folds: int) -> Column:
+    """The fold of a document: CRC-32 of its id as text, modulo ``folds``. A NULL id counts as empty."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, rows: int) -> pd.DataFrame:
+    """About ``rows`` labelled texts for training a model, as pandas ``(text, label)``.
+
+    Documents are drawn by a hash of their id from the rows where ``training`` holds and the label is
+    known, so a rerun draws the same ones; with fewer than ``rows`` all are taken. Rows are ordered by
+    id and text, which makes training repeatable.
+    """
+    known = labels.where(training & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    share = min(1.0, rows / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").toPandas()
+    chosen["text"] = chosen["text"].fillna("")
+    return chosen.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
+
+
+def score_texts(docs: DataFrame, score: Callable[[str], float]) -> DataFrame:
+    """Add ``score``, computed from each whole text alone; a NULL text counts as empty."""
+    @F.pandas_udf("double")
+    def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([score(t or "") for t in batch], dtype=float)
+
+    return docs.withColumn("score", scores("text"))
