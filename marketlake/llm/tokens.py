@@ -45,7 +45,7 @@ class WordEncoder:
     words are kept; then the store starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.limit, self.known = Tokenizer.from_file(path), limit, {}
@@ -69,7 +69,7 @@ class WordEncoder:
                 pieces = self._encode(part)
             self.known.update(zip(part, pieces))
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         if len(self.known) + len(words) > self.limit:
             self.known = {}
         letters, parts, rest = set(), [], set()
@@ -97,11 +97,8 @@ class WordEncoder:
         odd = [any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
         split = [[] if o else t.split() for t, o in zip(texts, odd)]
         needed = set().union(*split)
-        new = needed - self.known.keys()
-        if new:
+        while new := [w for w in needed if w not in self.known]:  # twice if the store starts anew
             self._learn(new)
-            if not needed <= self.known.keys():  # the store started anew
-                self._learn(needed - self.known.keys())
         get = self.known.__getitem__
         return [self._encode([t])[0] if o else b"".join(map(get, words))
                 for t, o, words in zip(texts, odd, split)]
