@@ -14,7 +14,7 @@ from marketlake.llm.common import fold, labelled_sample, score_texts
 from marketlake.llm.quality import sigmoid
 from marketlake.sources.files import read_source
 
-SAMPLE_ROWS = 10_000  # labelled texts that train the model, at most about so many
+SAMPLE_ROWS = 8000  # labelled texts that train the model, at most about so many
 MAX_VOTERS = 200
 THRESHOLD = 0.7
 HELD_OUT_FOLD, FOLDS = 1, 3
@@ -33,12 +33,17 @@ def signs(text: str) -> set[str]:
     return words | {f"{w[:START]}*" for w in words if len(w) > START}
 
 
-def find_voters(found: list[set[str]], labels: np.ndarray, most: int = MAX_VOTERS) -> list[str]:
+def find_voters(texts: list[str], labels: np.ndarray, most: int = MAX_VOTERS) -> list[str]:
     """The built-in insults, and signs that toxic texts hold beyond chance and clean texts hardly ever."""
     toxic, clean = Counter(), Counter()
-    for own, label in zip(found, labels):
-        (toxic if label else clean).update(own)
-    share, strength = max(labels.mean(), 1e-9) if len(labels) else 1.0, {}
+    for text, label in zip(texts, labels):
+        if label:
+            toxic.update(signs(text))
+    toxic = {sign: n for sign, n in toxic.items() if n > 2}
+    for text, label in zip(texts, labels):
+        if not label:
+            clean.update(signs(text) & toxic.keys())
+    share, strength = max(np.mean(labels), 1e-9) if len(labels) else 1.0, {}
     for sign, n in toxic.items():
         expected = share * (n + clean[sign])
         if n > 9 * clean[sign] and 2 * n * np.log(n / expected) > 30:
@@ -86,11 +91,13 @@ def train(texts: list[str], labels: np.ndarray, ridge: float = 0.03) -> Model:
     """
     seen = dict(zip(texts, labels))
     texts, labels = list(seen), list(seen.values())
-    labels, found = np.asarray(labels, float), [signs(t) for t in texts]
-    voters = find_voters(found, labels)
+    labels = np.asarray(labels, float)
     if not labels.sum():
         return Model(dict.fromkeys(INSULTS, 2.5), -4.0)
-    votes = np.array([[v in own for v in voters] for own in found], float)
+    place = {voter: n for n, voter in enumerate(find_voters(texts, labels))}
+    voters, votes = list(place), np.zeros((len(texts), len(place)))
+    for row, text in zip(votes, texts):
+        row[[place[sign] for sign in signs(text) & place.keys()]] = 1
     target = posterior(votes, labels)
     columns, weights = np.hstack([votes, np.ones((len(votes), 1))]), np.zeros(len(voters) + 1)
     penalty = np.full(len(weights), ridge)
