@@ -56,12 +56,12 @@ def posterior(votes: np.ndarray, known: np.ndarray, rounds: int = 5) -> np.ndarr
     """Probability that each text is toxic, from a generative model of the voters.
 
     A voter speaks up or abstains, and one more votes "clean" where all others abstain. Their rates in
-    toxic and in clean texts, hence their accuracies, are estimated by expectation-maximisation, which
-    starts from the ``known`` labels and corrects those that the voters speak against. Voters that speak up together beyond what the label explains are
+    toxic and in clean texts, hence their accuracies, are estimated by expectation-maximisation. The
+    ``known`` label speaks as well, as a voter that is right nine times in ten. Voters that speak up together beyond what the label explains are
     strongly correlated, and share their weight.
     """
+    prior = np.clip(known, 0.1, 0.9)
     label = np.clip(known, 0.01, 0.99)
-    prior = label.mean()
     votes = np.hstack([votes, votes.sum(1, keepdims=True) == 0])
     for _ in range(rounds):
         on = (label @ votes + 0.5) / (label.sum() + 1)
