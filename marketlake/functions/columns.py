@@ -68,7 +68,7 @@ def with_json_fields(df: DataFrame, text: str, fields: Iterable[tuple[str, str,
 def strict_int(text: str | Column) -> Column:
     """A decimal integer written as text (digits, optional leading minus, no spaces), else NULL."""
     c = _col(text)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def day_from_key(text: str | Column) -> Column:

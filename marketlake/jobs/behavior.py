@@ -186,3 +186,8 @@ def salted_lines_per_device(spark: SparkSession, source_dir: str, salts: int = 1
 
 def device_action_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     return b.device_action_lists(_log(spark, source_dir))
+
+
+def new_device_retention(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    retention = b.new_device_retention(_stored_activity(spark, source_dir))
+    return stored(spark, retention, "new_device_retention", out, partition_by=())

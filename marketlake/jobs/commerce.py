@@ -70,3 +70,8 @@ def goods_view_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_with_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
     return c.orders_with_buyer(read_source(spark, source_dir, "user_order"),
                                read_source(spark, source_dir, "shop_user"))
+
+
+def order_delivery_daily(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    daily = c.order_delivery_daily(read_source(spark, source_dir, "order_delivery"))
+    return stored(spark, daily, "order_delivery_daily", out)

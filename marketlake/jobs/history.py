@@ -58,7 +58,13 @@ def order_status_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     return h.status_changelog(read_source(spark, source_dir, "user_order"))
 
 
-def orders_current_upsert(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert every order change into the serving table of latest order states (stored)."""
-    table = h.current_state_upsert(None, read_source(spark, source_dir, "user_order"))
+def orders_current_upsert(spark: SparkSession, source_dir: str, out: str | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Upsert every order change into the serving table of latest order states (stored).
+
+    ``target`` is the folder of the table as stored before: its orders stay unless a change is newer.
+    The result goes to another folder, ``out``, so a failed run leaves the old table whole.
+    """
+    before = spark.read.parquet(target) if target else None
+    table = h.current_state_upsert(before, read_source(spark, source_dir, "user_order"))
     return stored(spark, table, "orders_current", out, partition_by=())

@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.jobs import staged, stored
 from marketlake.plans import behavior as b
 from marketlake.plans import commerce as c
 from marketlake.session import fresh_dir
 from marketlake.sources import extracts, keyvalue, warehouse
-from marketlake.sources.files import read_source, store, write_delimited
+from marketlake.sources.files import load_stored, read_source, store, write_delimited
 
 SNAPSHOT_DAY = _dt.date(2026, 4, 5)
 CHANGE_DAYS = (_dt.date(2026, 3, 2), _dt.date(2026, 4, 5))
@@ -27,35 +28,41 @@ def _table_name(prefix: str) -> str:
 def import_user_snapshot(spark: SparkSession, source_dir: str, out: str | None = None,
                          day: _dt.date = SNAPSHOT_DAY, table: str | None = None) -> DataFrame:
     """Copy the user source into the ``day`` partition with masked phones; loading the day again
-    replaces it. Runs the load twice and returns the table."""
+    replaces it. Returns the table."""
     users = read_source(spark, source_dir, "shop_user")
     rows = extracts.snapshot_rows(users, day)
     out = out or fresh_dir(spark, "user_snapshot")
     table = table or _table_name("user_snapshot")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     warehouse.create_external_table(spark, table, cols, out, partition_by=["dt"])
-    for _ in range(2):
-        warehouse.overwrite_partitions(rows, table, days=[day])
+    warehouse.overwrite_partitions(rows, table, days=[day])
     return spark.table(table).select(*rows.columns)
 
 
 def import_order_increment(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Load order lines into ``load_dt`` partitions by creation day; reload the last day to show a
-    rerun leaves it once. Returns the stored table."""
+    """Load all order lines into ``load_dt`` partitions by creation day. A rerun replaces the whole table,
+    so a day that has no lines any more goes. Returns the stored table."""
     items = read_source(spark, source_dir, "order_item").drop("dt")
     rows = extracts.increment_rows(items, "create_time")
     out = out or fresh_dir(spark, "order_increment")
-    store(rows, out, partition_by=["load_dt"], dynamic=True)
-    last = rows.agg(F.max("load_dt")).scalar()
-    return store(rows.where(F.col("load_dt") == last), out, partition_by=["load_dt"], dynamic=True)
+    return store(rows, out, partition_by=["load_dt"])
 
 
 def import_order_changes(spark: SparkSession, source_dir: str, out: str | None = None,
                          days: tuple[_dt.date, _dt.date] = CHANGE_DAYS) -> DataFrame:
-    """Load order rows created or updated on each day of ``days`` into ``load_dt`` partitions."""
+    """Load order rows created or updated on each day of ``days`` into ``load_dt`` partitions.
+
+    A rerun replaces just those days; one without rows any more is emptied. Returns the stored table.
+    """
     orders = read_source(spark, source_dir, "user_order").drop("dt")
     rows = extracts.change_rows(orders, "order_date", "update_time", start=days[0], end=days[1])
-    return store(rows, out or fresh_dir(spark, "order_changes"), partition_by=["load_dt"], dynamic=True)
+    table = _table_name("order_changes")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    out = out or fresh_dir(spark, "order_changes")
+    warehouse.create_external_table(spark, table, columns, out, partition_by=["load_dt"])
+    loaded = [days[0] + _dt.timedelta(n) for n in range((days[1] - days[0]).days + 1)]
+    warehouse.overwrite_partitions(rows, table, days=loaded, day_col="load_dt")
+    return load_stored(spark, out, rows.schema).select(*rows.columns)
 
 
 def gmv_csv_export(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -74,28 +81,35 @@ def gmv_csv_export(spark: SparkSession, source_dir: str, out: str | None = None)
     return spark.read.schema("dt date, gmv decimal(38,2)").option("dateFormat", "yyyy-MM-dd").csv(out)
 
 
-def daily_active_kv(spark: SparkSession, source_dir: str, store_root: str | None = None,
-                    factory=None) -> DataFrame:
-    """Publish ``dau:<yyyyMMdd> -> count`` for every calendar day (twice: values are replaced)."""
-    activity = b.device_activity(b.clean_launches(read_source(spark, source_dir, "action_log")))
+def daily_active_kv(spark: SparkSession, source_dir: str, out: str | None = None, factory=None) -> DataFrame:
+    """Publish ``dau:<yyyyMMdd> -> count`` for every calendar day.
+
+    The pairs are stored as a table that a rerun replaces, and sent to a key-value server if a client
+    ``factory`` is given.
+    """
+    activity = staged(spark, b.device_activity(b.clean_launches(read_source(spark, source_dir, "action_log"))),
+                      "device_activity_stage")
     dau = b.daily_active_users(activity)
-    pairs = dau.select(F.concat(F.lit("dau:"), F.date_format("dt", "yyyyMMdd")).alias("key"),
-                       F.col("num").cast("string").alias("value"))
-    root = store_root or fresh_dir(spark, "kv_store")
-    for _ in range(2):
-        keyvalue.write_key_values(pairs, factory or keyvalue.folder_store(root))
-    return keyvalue.read_strings(spark, root)
+    pairs = stored(spark, dau.select(F.concat(F.lit("dau:"), F.date_format("dt", "yyyyMMdd")).alias("key"),
+                                     F.col("num").cast("string").alias("value")), "daily_active_kv", out, partition_by=())
+    if factory:
+        keyvalue.write_key_values(pairs, factory)
+    return pairs
+
 
+def push_gift_lists(spark: SparkSession, source_dir: str, out: str | None = None, factory=None) -> DataFrame:
+    """Push each gift's giver onto the list ``gifts:<vid>``.
 
-def push_gift_lists(spark: SparkSession, source_dir: str, store_root: str | None = None,
-                    factory=None) -> DataFrame:
-    """Push each gift's giver onto the list ``gifts:<vid>``; returns the stored elements."""
+    One row per element is stored, so a list may have any length; the elements are also sent to a
+    key-value server if a client ``factory`` is given.
+    """
     gifts = read_source(spark, source_dir, "gift_record")
-    items = (gifts.where(F.col("vid").isNotNull() & F.col("uid").isNotNull())
-             .select(F.concat(F.lit("gifts:"), F.col("vid")).alias("list_key"), F.col("uid").alias("value")))
-    root = store_root or fresh_dir(spark, "kv_lists")
-    keyvalue.push_to_lists(items, factory or keyvalue.folder_store(root), "list_key", "value")
-    return keyvalue.read_lists(spark, root)
+    items = stored(spark, gifts.where(F.col("vid").isNotNull() & F.col("uid").isNotNull()).select(
+        F.concat(F.lit("gifts:"), F.col("vid")).alias("list_key"), F.col("uid").alias("value")),
+        "gift_lists", out, partition_by=())
+    if factory:
+        keyvalue.push_to_lists(items, factory, "list_key", "value")
+    return items
 
 
 RAW_LOG_COLUMNS = "log string, arrived_at timestamp_ntz, agent_host string, dt string, act string"

@@ -49,9 +49,9 @@ def route_actions_by_platform(spark: SparkSession, source_dir: str, out: str | N
     return spark.read.parquet(f"{root}/routes").select("route", "log", "arrived_at", "agent_host")
 
 
-LARGE_GIFTS_SQL = """SELECT uid, vid, try_cast(gold AS BIGINT) AS gold, timestamp
+LARGE_GIFTS_SQL = r"""SELECT uid, vid, try_cast(gold AS BIGINT) AS gold, timestamp
 FROM {view}
-WHERE gold RLIKE '^-?[0-9]+$' AND try_cast(gold AS BIGINT) >= {min_gold}"""
+WHERE gold RLIKE '^-?[0-9]+\\z' AND try_cast(gold AS BIGINT) >= {min_gold}"""
 
 
 def large_gift_stream(spark: SparkSession, source_dir: str, out: str | None = None,

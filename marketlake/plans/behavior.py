@@ -351,3 +351,19 @@ def device_action_lists(action_log: DataFrame) -> DataFrame:
     clean = parsed.where(has_device())
     actions = F.array_sort(F.collect_list(F.struct("acttime", "act")))
     return clean.groupBy("xaid").agg(actions.alias("actions"))
+
+
+def new_device_retention(activity: DataFrame) -> DataFrame:
+    """Of the devices new on each day, how many launched the app again on each later calendar day.
+
+    ``activity`` has one row per device and day and is read three times, so it should be stored.
+    """
+    first = activity.groupBy("xaid").agg(F.min("dt").alias("first_day"))
+    seen = activity.join(first, "xaid").groupBy("first_day", "dt").agg(F.count(F.lit(1)).alias("retained"))
+    last = activity.agg(F.max("dt")).scalar()
+    groups = first.groupBy("first_day").agg(F.count(F.lit(1)).alias("devices"))
+    days = groups.select("*", F.explode(F.sequence("first_day", last)).alias("dt"))
+    retained = F.coalesce("retained", F.lit(0))
+    return days.join(seen, ["first_day", "dt"], "left").select(
+        "first_day", F.date_diff("dt", "first_day").alias("day_number"), "devices", retained.alias("retained"),
+        (retained / F.col("devices")).alias("retention"))

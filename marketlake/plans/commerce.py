@@ -134,12 +134,13 @@ def conversion_funnel(launches: DataFrame, item_views: DataFrame, orders: DataFr
     active = launches.groupBy("dt").agg(F.count_distinct("xaid").alias("active_num"))
     viewed = (item_views.where(F.col("goods_id").isNotNull())
               .groupBy("dt").agg(F.count_distinct("goods_id").alias("item_num")))
-    created = F.to_date("order_date")
-    before_next_day = F.col("update_time") < F.date_add(created, 1).cast("timestamp_ntz")
+    orders = drop_null_keys(orders, "order_id")
+    ordered_on = (orders.where(F.col("order_date").isNotNull())
+                  .select("order_id", F.to_date("order_date").alias("dt")).distinct())
+    versions = orders.select("order_id", "update_time", "order_status")  # also those dated another day
+    before_next_day = F.col("update_time") < F.date_add("dt", 1).cast("timestamp_ntz")
     state = F.max(F.when(before_next_day, F.struct("update_time", "order_status")))
-    per_order = (drop_null_keys(orders, "order_id")
-                 .groupBy("order_id", created.alias("dt"))
-                 .agg(state.alias("s")))
+    per_order = ordered_on.join(versions, "order_id").groupBy("order_id", "dt").agg(state.alias("s"))
     paid = F.coalesce(F.col("s.order_status") != 0, F.lit(False))
     ordered = per_order.groupBy("dt").agg(F.count(F.lit(1)).alias("order_num"), F.count_if(paid).alias("pay_num"))
     days = launches.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
@@ -171,3 +172,13 @@ def orders_with_buyer(orders: DataFrame, users: DataFrame) -> DataFrame:
     u = users.where(F.col("user_id").isNotNull()).select("user_id", "user_name", "is_blacklist")
     return (orders.join(u, "user_id", "left")
             .select("order_id", "user_id", "order_status", "update_time", "user_name", "is_blacklist"))
+
+
+def order_delivery_daily(deliveries: DataFrame) -> DataFrame:
+    """Deliveries and carriage money per creation day and address.
+
+    A delivery that was extracted on two days counts once: its rows differ in the extract day only.
+    """
+    once = drop_null_keys(deliveries, "order_id").drop("dt").distinct()
+    return once.groupBy(F.to_date("create_time").alias("dt"), "addr_id").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("carriage_money").cast("decimal(38,2)").alias("carriage_money"))

@@ -59,10 +59,10 @@ days AS (SELECT CAST(unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY)) A
 active AS (SELECT dt, count(DISTINCT xaid) AS n FROM launches GROUP BY dt),
 viewed AS (SELECT dt, count(DISTINCT goods_id) AS n FROM views GROUP BY dt),
 per_order AS (
-  SELECT order_id, CAST(order_date AS DATE) AS dt,
-    arg_max(order_status, (update_time, order_status)) FILTER (
-      WHERE update_time < CAST(CAST(order_date AS DATE) + INTERVAL 1 DAY AS TIMESTAMP)) AS st
-  FROM user_order WHERE order_id IS NOT NULL GROUP BY 1, 2),
+  SELECT o.order_id, o.dt, arg_max(v.order_status, (v.update_time, v.order_status)) FILTER (
+      WHERE v.update_time < CAST(o.dt + INTERVAL 1 DAY AS TIMESTAMP)) AS st
+  FROM (SELECT DISTINCT order_id, CAST(order_date AS DATE) AS dt FROM user_order
+        WHERE order_id IS NOT NULL AND order_date IS NOT NULL) o JOIN user_order v USING (order_id) GROUP BY 1, 2),
 ordered AS (SELECT dt, count(*) AS n, count(*) FILTER (WHERE st IS NOT NULL AND st <> 0) AS p
             FROM per_order GROUP BY dt),
 f AS (
@@ -84,3 +84,8 @@ FROM v FULL OUTER JOIN l ON v.goods_id = l.goods_id"""
 
 ORDERS_WITH_BUYER_SQL = """SELECT o.order_id, o.user_id, o.order_status, o.update_time, u.user_name, u.is_blacklist
 FROM user_order o LEFT JOIN shop_user u ON o.user_id = u.user_id"""
+
+ORDER_DELIVERY_DAILY_SQL = """SELECT CAST(create_time AS DATE) AS dt, addr_id, count(*)::BIGINT AS deliveries,
+  CAST(sum(carriage_money) AS DECIMAL(38,2)) AS carriage_money
+FROM (SELECT DISTINCT order_id, addr_id, user_id, carriage_money, create_time FROM order_delivery
+      WHERE order_id IS NOT NULL) GROUP BY 1, 2"""

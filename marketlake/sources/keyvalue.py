@@ -2,69 +2,22 @@
 
 Each partition opens one client and sends its rows in pipelined chunks, so a partition costs a
 few round trips instead of one per row. Clients come from a factory so that executors build their
-own connection. ``redis_client`` talks to Redis when the ``redis`` package is installed;
-``FolderStore`` is a file-backed store with the same calls, one file per partition and write,
-for a folder every executor mounts (or local mode), used where no server is at hand.
+own connection. ``redis_client`` talks to Redis when the ``redis`` package is installed.
 
 Delivery: a retried task resends its rows. Setting a string is idempotent; pushing onto a list is
-not, so a Redis list may hold a retried partition's elements twice. ``FolderStore`` names files by
-write and partition, so a retry replaces the earlier attempt's file.
+not, so a Redis list may hold a retried partition's elements twice.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import tempfile
-import time
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 CHUNK = 1000
 
 
-class FolderStore:
-    """A key-value store kept as JSON-lines files under ``root``.
-
-    ``set_many`` and ``push_many`` write one file per (write id, partition); ``read_strings`` keeps,
-    per key, the value of the latest write; ``read_lists`` returns every pushed element.
-    """
-
-    def __init__(self, root: str, write_id: str, partition: int):
-        self.root = root.removeprefix("file:")
-        self.write_id = write_id
-        self.partition = partition
-
-    def _write(self, kind: str, rows: Iterable[dict]) -> None:
-        folder = os.path.join(self.root, kind, f"write={self.write_id}")
-        os.makedirs(folder, exist_ok=True)
-        final = os.path.join(folder, f"part-{self.partition:05d}.json")
-        fd, tmp = tempfile.mkstemp(dir=folder, prefix=".tmp-")
-        with os.fdopen(fd, "w", encoding="utf-8") as fh:
-            for row in rows:
-                fh.write(json.dumps(row, ensure_ascii=False) + "\n")
-        os.replace(tmp, final)
-
-    def set_many(self, pairs: Iterable[tuple[str, str]]) -> None:
-        self._write("strings", ({"key": k, "value": v} for k, v in pairs))
-
-    def push_many(self, items: Iterable[tuple[str, str]]) -> None:
-        self._write("lists", ({"key": k, "value": v} for k, v in items))
-
-    def close(self) -> None:
-        pass
-
-
-def folder_store(root: str) -> Callable[[int], FolderStore]:
-    """A factory of ``FolderStore`` clients for one write (a fresh write id per call)."""
-    write_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    return lambda partition: FolderStore(root, write_id, partition)
-
-
 def redis_client(host: str, port: int = 6379, db: int = 0) -> Callable[[int], object]:
     """A factory of pipelined Redis clients (needs the ``redis`` package on executors)."""
 
@@ -124,18 +77,3 @@ def write_key_values(df: DataFrame, factory: Callable[[int], object], key: str =
 def push_to_lists(df: DataFrame, factory: Callable[[int], object], key: str, value: str) -> None:
     """``RPUSH key value`` for every row, pipelined per partition."""
     _send(df.select(F.col(key).cast("string"), F.col(value).cast("string")), factory, "push_many")
-
-
-def read_strings(spark: SparkSession, root: str) -> DataFrame:
-    """The current value of every key in a ``FolderStore``: the latest write wins."""
-    rows = (spark.read.schema("key string, value string, write string").json(f"{root}/strings")
-            .where(F.col("key").isNotNull()))
-    latest = Window.partitionBy("key").orderBy(F.desc("write"))
-    return (rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1")
-            .select("key", "value"))
-
-
-def read_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Every element pushed to a ``FolderStore`` list, as ``(list_key, value)``."""
-    rows = spark.read.schema("key string, value string, write string").json(f"{root}/lists")
-    return rows.where(F.col("key").isNotNull()).select(F.col("key").alias("list_key"), "value")

@@ -16,15 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.plans.ingest import flatten_actions
 
 
-def dedupe_posts(posts: DataFrame, arrival: str = "received_at", horizon: str = "1 day") -> DataFrame:
-    """Drop copies of a post (same ``post_id``) that arrive within ``horizon`` of each other.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    State is kept only for the horizon, so it stays bounded on an endless stream.
+
+def dedupe_posts(posts: DataFrame) -> DataFrame:
+    """Keep the first copy of each post (``post_id``), however late the others or the post itself arrive.
+
+    The stream remembers every ``post_id``: one key per post, in a state store on disk.
     """
-    return (posts.withColumn("_arrival_wm", posts[arrival].cast("timestamp"))
-            .withWatermark("_arrival_wm", horizon)
-            .dropDuplicatesWithinWatermark(["post_id"])
-            .drop("_arrival_wm"))
+    return posts.dropDuplicates(["post_id"])
 
 
 def land(df: DataFrame, out: str, checkpoint: str, partition_by: Sequence[str] = ("dt", "act"),
@@ -52,8 +52,15 @@ def land(df: DataFrame, out: str, checkpoint: str, partition_by: Sequence[str] =
     return writer.start()
 
 
-def land_actions(posts: DataFrame, out: str, checkpoint: str, horizon: str = "1 day",
-                 available_now: bool = True) -> StreamingQuery:
-    """Collector bodies (a stream of ``post_id, received_at, body``) to landed action lines."""
-    actions = flatten_actions(dedupe_posts(posts, horizon=horizon), dedupe=False)
-    return land(actions, out, checkpoint, available_now=available_now)
+def land_actions(posts: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Collector bodies (a stream of ``post_id, received_at, body``) to landed action lines.
+
+    Seen posts are kept in RocksDB, so the state may outgrow the executors' memory.
+    """
+    conf, key = posts.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, ROCKSDB)
+    try:
+        return land(flatten_actions(dedupe_posts(posts), dedupe=False), out, checkpoint, available_now=available_now)
+    finally:
+        conf.set(key, before)

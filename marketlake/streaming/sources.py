@@ -8,6 +8,7 @@ neither skips nor repeats a file. Files must be complete when they appear (write
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +32,18 @@ def stream_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType
     return df
 
 
-def stream_table_file(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def stream_table_file(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Replay the stored table ``<source_dir>/<name>.parquet`` as a stream of its rows.
 
-    The folder is watched for files of that name, so new parts landing beside it join the stream.
+    A table stored as a folder is streamed part by part, and parts that land there later join the
+    stream. A table that is a single file is found by its name in the source folder. A micro-batch
+    takes at most ``max_files_per_trigger`` files.
     """
-    file_name = f"{name}.parquet"
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{file_name}").schema
-    return stream_files(spark, source_dir, "parquet", schema, name_pattern=file_name)
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    single = [unquote(f).rsplit("/", 1)[-1] for f in table.inputFiles()[:1]] == [f"{name}.parquet"]
+    return stream_files(spark, source_dir if single else path, "parquet", table.schema, max_files_per_trigger,
+                        name_pattern=f"{name}.parquet" if single else None)
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:

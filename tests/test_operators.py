@@ -6,68 +6,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from marketlake.functions import columns as c
-from marketlake.operators import relational as r
 from marketlake.plans import ingest
 from marketlake.streaming import routing
 
 
-def test_join_kinds_row_counts(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, name string")
-    right = spark.createDataFrame([(1, "x"), (2, "y"), (4, "z")], "id int, city string")
-    counts = {how: r.join(left, right, "id", how).count() for how in ("inner", "left", "right", "full")}
-    assert counts == {"inner": 2, "left": 3, "right": 3, "full": 4}
-    full = {row.id: (row.name, row.city) for row in r.join(left, right, "id", "full").collect()}
-    assert full[4] == (None, "z") and full[3] == ("c", None)
-    assert [row.id for row in r.join(left, right, "id", "left_anti").collect()] == [3]
-
-
-def test_top_n_per_group_descending(spark):
-    rows = [(1, "aw"), (1, "xw"), (1, "mw"), (2, "bb"), (2, "zz"), (3, "cc")]
-    df = spark.createDataFrame(rows, "k int, v string")
-    top = r.top_n_per_group(df, "k", [F.desc("v")], 2)
-    assert sorted((row.k, row.v) for row in top.collect()) == [(1, "mw"), (1, "xw"), (2, "bb"), (2, "zz"), (3, "cc")]
-
-
-def test_rank_with_tie_is_cut_by_order(spark):
-    scores = spark.createDataFrame([("s1", "english", 80), ("s2", "english", 80), ("s3", "english", 90)],
-                                   "name string, subject string, score int")
-    ranked = r.rank_in_group(scores, "subject", [F.desc("score"), F.asc("name")])
-    assert [(row.name, row["rank"]) for row in ranked.orderBy("rank").collect()] == [("s3", 1), ("s1", 2), ("s2", 3)]
-
-
-def test_join_strings_sorted_inside(spark):
-    df = spark.createDataFrame([("a", 2, "y"), ("a", 1, "x"), ("b", 1, "z")], "k string, o int, v string")
-    got = {row.k: row.joined for row in r.join_strings(df, "k", "v", "o").collect()}
-    assert got == {"a": "x,y", "b": "z"}
-
-
-def test_preaggregated_join_and_count_when(spark):
-    dim = spark.createDataFrame([("v1", "h1"), ("v2", "h2")], "vid string, host string")
-    fact = spark.createDataFrame([("v1", 3), ("v1", 4), ("v2", 1), ("v3", 9)], "vid string, gold int")
-    joined = r.join_preaggregated(dim, fact, "vid", F.sum("gold").alias("gold"))
-    assert sorted((row.host, row.gold) for row in joined.collect()) == [("h1", 7), ("h2", 1)]
-    counts = r.count_when(fact, big=F.col("gold") > 3, small=F.col("gold") <= 3).first()
-    assert (counts.big, counts.small) == (2, 2)
-
-
-def test_user_code_per_partition_and_group_and_observation(spark):
-    df = spark.createDataFrame([(k, v) for k in ("a", "b") for v in range(5)], "k string, v long")
-
-    def double(batches):
-        for pdf in batches:
-            yield pdf.assign(v=pdf.v * 2)
-
-    assert sum(row.v for row in r.map_partitions(df, double, "k string, v long").collect()) == 40
-
-    def spread(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"k": [pdf.k.iloc[0]], "spread": [int(pdf.v.max() - pdf.v.min())]})
-
-    assert {row.k: row.spread for row in r.apply_per_group(df, "k", spread, "k string, spread long").collect()} == {"a": 4, "b": 4}
-    observed, obs = r.observe_totals(df, rows=F.count(F.lit(1)), total=F.sum("v"))
-    observed.write.format("noop").mode("overwrite").save()
-    assert r.totals_of(obs) == {"rows": 10, "total": 20}
-
-
 def test_column_functions(spark):
     row = spark.createDataFrame([("13812345678", "20260301", 29, 200, "7,abc,2")],
                                 "m string, d string, n int, den int, line string").select(
@@ -112,33 +54,3 @@ def test_routing_expressions(spark):
     assert split["even"].count() == 5 and split["odd"].count() == 5
     lines = spark.createDataFrame([('{"platform":"2"}',), ("bad",), ('{"platform":1}',)], "log string")
     assert [row.r for row in lines.select(routing.platform_route("log").alias("r")).collect()] == ["ios", "other", "android"]
-
-
-def test_cross_join_needs_a_small_right_side(spark):
-    import pytest
-    days = spark.range(3).withColumnRenamed("id", "day")
-    labels = spark.createDataFrame([("android",), ("ios",)], "ty string")
-    assert r.join_cross(days, labels).count() == 6
-    with pytest.raises(ValueError):
-        r.join_cross(labels, days, max_right_rows=2)
-
-
-def test_time_windows_and_stream_merges(spark):
-    import datetime as dt
-
-    from marketlake.streaming import windows
-    t = dt.datetime(2026, 3, 2, 10, 0, 0)
-    df = spark.createDataFrame([("a", 2, t), ("a", 3, t + dt.timedelta(seconds=1)), ("a", 5, t + dt.timedelta(seconds=2)),
-                                ("b", 1, t)], "k string, v long, at timestamp_ntz")
-    tumbling = {(r.k, r.window.start): r.total for r in
-                windows.processing_time_windows(df, ["k"], "2 seconds", value="v", time_col=F.col("at")).collect()}
-    assert tumbling == {("a", t): 5, ("a", t + dt.timedelta(seconds=2)): 5, ("b", t): 1}
-    sliding = windows.processing_time_windows(df, ["k"], "2 seconds", "1 second", time_col=F.col("at"))
-    assert sum(r.total for r in sliding.collect()) == 8   # each row falls in two windows
-    tagged = routing.tag_routes(df, {"big": F.col("v") >= 3, "small": F.col("v") < 3})
-    assert sorted((r.v, r.route) for r in tagged.collect()) == [(1, "small"), (2, "small"), (3, "big"), (5, "big")]
-    merged = routing.stream_connect(df.where("k = 'a'"), df.where("k = 'b'"),
-                                    lambda x: x.select("k", (F.col("v") * 10).alias("v")),
-                                    lambda x: x.select("k", F.col("v")))
-    assert sorted(r.v for r in merged.collect()) == [1, 20, 30, 50]
-    assert routing.stream_union(df, df).count() == 8

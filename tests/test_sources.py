@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from marketlake.operators.text import word_count
-from marketlake.sources import files, keyvalue, packing
+from marketlake.sources import files, packing
 from marketlake.sources.text_lines import read_lines_as, write_lines
 
 
@@ -69,18 +69,6 @@ def test_rebalance_output_file_count(spark, tmp_out):
     assert len(per_file) == 6 and sum(row["count"] for row in per_file) == 1000
 
 
-def test_key_value_store_replaces_values(spark, tmp_out):
-    pairs = spark.createDataFrame([("dau:20260301", "3"), ("dau:20260302", "5")], "key string, value string")
-    keyvalue.write_key_values(pairs, keyvalue.folder_store(tmp_out))
-    keyvalue.write_key_values(pairs.withColumn("value", F.lit("9")), keyvalue.folder_store(tmp_out))
-    assert {row.key: row.value for row in keyvalue.read_strings(spark, tmp_out).collect()} == {
-        "dau:20260301": "9", "dau:20260302": "9"}
-    items = spark.createDataFrame([("gifts:v1", "u1"), ("gifts:v1", "u1"), ("gifts:v2", "u2")], "k string, v string")
-    keyvalue.push_to_lists(items, keyvalue.folder_store(tmp_out), "k", "v")
-    assert sorted(map(tuple, keyvalue.read_lists(spark, tmp_out).collect())) == [
-        ("gifts:v1", "u1"), ("gifts:v1", "u1"), ("gifts:v2", "u2")]
-
-
 def test_database_statements():
     import datetime as dt
 
