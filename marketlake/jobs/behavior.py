@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.functions.columns import lenient_json_fields
 from marketlake.jobs import staged, stored
 from marketlake.operators.text import salted_count
 from marketlake.plans import behavior as b
-from marketlake.sources.files import read_source
+from marketlake.session import fresh_dir
+from marketlake.sources.files import load_stored, read_source, replace_days, store
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,7 +20,7 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return b.device_activity(b.clean_launches(_log(spark, source_dir)))
+    return b.device_activity(b.unique_actions(_log(spark, source_dir), [], b.LAUNCH))
 
 
 def _stored_activity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,3 +195,36 @@ def device_action_lists(spark: SparkSession, source_dir: str) -> DataFrame:
 def new_device_retention(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     retention = b.new_device_retention(_stored_activity(spark, source_dir))
     return stored(spark, retention, "new_device_retention", out, partition_by=())
+
+
+def device_sessions(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Visits of each device, separated by half an hour without any action."""
+    fields = [("acttime", "acttime", "bigint"), ("goods_id", "goods_id", "bigint")]
+    actions = staged(spark, b.unique_actions(_log(spark, source_dir), fields), "timed_actions", partition_by=())
+    return stored(spark, b.device_sessions(actions), "device_sessions", out, partition_by=())
+
+
+def load_activity_day(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Load the launches of the log's latest day into the stored tables and tell its new devices.
+
+    ``out`` holds ``device_activity`` and ``new_devices`` by day. Of the log, only the loaded day is
+    cleaned; its devices are compared with the stored ones of earlier days. Without ``out`` a fresh
+    folder first gets those days. Loading a day again replaces it.
+    """
+    log = _log(spark, source_dir)
+    device = lenient_json_fields("log", [("xaid", "xaid", "string")])[0]
+    key = log.where((F.col("act") == str(b.LAUNCH)) & b.has_device(device)).agg(F.max("dt")).first()[0]
+    if key is None:
+        raise ValueError("the log has no launch to load")
+    day = _dt.datetime.strptime(key, "%Y%m%d").date()
+    activity_of = lambda lines: b.device_activity(b.unique_actions(lines, [], b.LAUNCH))
+    if out is None:
+        out = fresh_dir(spark, "activity_history")
+        earlier = store(activity_of(log.where(F.col("dt") < key)), f"{out}/device_activity", ["dt"])
+        store(b.new_devices(earlier), f"{out}/new_devices", ["dt"])
+    activity = replace_days(activity_of(log.where(F.col("dt") == key)), f"{out}/device_activity", [day])
+    activity = activity.where(F.col("dt") == day)
+    known = load_stored(spark, f"{out}/new_devices", activity.select("dt", "xaid").schema).where(F.col("dt") < day)
+    new = replace_days(b.newly_seen(activity, known), f"{out}/new_devices", [day]).where(F.col("dt") == day)
+    marked = activity.join(new.select("xaid", F.lit(True).alias("found")), "xaid", "left")
+    return marked.select("xaid", "times", F.coalesce("found", F.lit(False)).alias("is_new"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.jobs import staged, stored
 from marketlake.plans import behavior as b
@@ -75,3 +76,22 @@ def orders_with_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_delivery_daily(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     daily = c.order_delivery_daily(read_source(spark, source_dir, "order_delivery"))
     return stored(spark, daily, "order_delivery_daily", out)
+
+
+def reconcile_orders(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Store all reconciled orders under ``orders``, and those that don't add up under ``issues`` as well."""
+    names = ("user_order", "order_item", "payment_flow", "order_delivery", "user_addr")
+    out = out or fresh_dir(spark, "reconcile_orders")
+    orders = store(c.reconcile_orders(*[read_source(spark, source_dir, name) for name in names]), f"{out}/orders")
+    store(orders.where(F.size("issues") > 0), f"{out}/issues")
+    return orders
+
+
+def customer_summary(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """App use, orders and favourite category of every customer."""
+    fields = [("uid", "user_id", "bigint"), ("goods_id", "goods_id", "bigint")]
+    actions = b.unique_actions(read_source(spark, source_dir, "action_log"), fields, b.LAUNCH, b.ITEM_VIEW)
+    tables = [read_source(spark, source_dir, name) for name in ("user_order", "order_item", "goods_info", "category_code")]
+    summary = c.customer_summary(read_source(spark, source_dir, "shop_user"),
+                                 staged(spark, actions, "customer_actions", partition_by=()), *tables)
+    return stored(spark, summary, "customer_summary", out, partition_by=())

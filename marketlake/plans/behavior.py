@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.functions.columns import (day_from_key, decode_codes, lenient_json_fields,
+from marketlake.functions.columns import (day_from_key, decode_codes, epoch_ms_to_utc, lenient_json_fields,
                                           local_date_hour, safe_ratio, with_json_fields)
 
 # Action codes carried in the ``act`` field and landing folder.
@@ -68,6 +68,19 @@ def clean_actions(action_log: DataFrame, act: int) -> DataFrame:
     return parsed.where(has_device())
 
 
+def unique_actions(action_log: DataFrame, fields: list[tuple[str, str, str]], *acts: int) -> DataFrame:
+    """Clean actions of the given types (default: all) with ``dt``, ``act``, ``xaid`` and ``fields`` only.
+
+    The rows are those of ``clean_actions``. Lines are told apart by a SHA-256 of their text, so what
+    is shuffled is a digest and the chosen fields instead of whole lines.
+    """
+    lines = action_log.where(F.col("act").isin(*map(str, acts))) if acts else action_log
+    digest = F.unhex(F.sha2(F.col("log").cast("binary"), 256)).alias("line")
+    parsed = with_json_fields(lines, "log", [("xaid", "xaid", "string"), *fields],
+                              keep=[day_from_key("dt").alias("dt"), F.col("act").try_cast("int").alias("act"), digest])
+    return parsed.where(has_device()).distinct().drop("line")
+
+
 def all_action_fields() -> list[tuple[str, str, str]]:
     """The common fields plus every action type's own, each once."""
     fields = {key: (key, name, t) for key, name, t in COMMON_FIELDS}
@@ -157,13 +170,22 @@ def new_devices(activity: DataFrame) -> DataFrame:
     return activity.groupBy("xaid").agg(F.min("dt").alias("dt")).select("dt", "xaid")
 
 
-def daily_new_users(activity: DataFrame) -> DataFrame:
-    counts = new_devices(activity).groupBy("dt").agg(F.count(F.lit(1)).alias("num"))
+def newly_seen(activity: DataFrame, known: DataFrame) -> DataFrame:
+    """``new_devices`` of some days, given the devices ``known(xaid)`` from all days before them.
+
+    Only the loaded days are grouped; the history holds each device once.
+    """
+    return new_devices(activity).join(known.select("xaid"), "xaid", "left_anti").select("dt", "xaid")
+
+
+def daily_new_users(activity: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """New devices per calendar day; ``new`` takes stored ``new_devices`` instead of finding them again."""
+    counts = (new or new_devices(activity)).groupBy("dt").agg(F.count(F.lit(1)).alias("num"))
     return on_calendar(calendar(activity), counts)
 
 
-def new_user_growth(activity: DataFrame) -> DataFrame:
-    return with_growth(daily_new_users(activity))
+def new_user_growth(activity: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    return with_growth(daily_new_users(activity, new))
 
 
 def daily_active_users(activity: DataFrame) -> DataFrame:
@@ -367,3 +389,31 @@ def new_device_retention(activity: DataFrame) -> DataFrame:
     return days.join(seen, ["first_day", "dt"], "left").select(
         "first_day", F.date_diff("dt", "first_day").alias("day_number"), "devices", retained.alias("retained"),
         (retained / F.col("devices")).alias("retention"))
+
+
+def device_sessions(actions: DataFrame, gap_ms: int = 30 * 60_000) -> DataFrame:
+    """Visits of each device: actions with at most ``gap_ms`` between one and the next.
+
+    ``actions`` has ``xaid``, ``act``, ``acttime`` and ``goods_id`` and is read twice. Two actions in the
+    same slot of ``gap_ms`` are never further apart than the gap, so slots are summed up first, and the
+    ordered window sees one row per device and slot however many actions a device has.
+    """
+    timed = actions.where(F.col("acttime").isNotNull())
+    timed = timed.withColumn("slot", F.col("acttime") - F.pmod("acttime", F.lit(gap_ms)))
+    slots = timed.groupBy("xaid", "slot").agg(
+        F.min("acttime").alias("first"), F.max("acttime").alias("last"), F.count(F.lit(1)).alias("actions"),
+        F.count_if(F.col("act") == LAUNCH).alias("launches"), F.max(F.col("act") == CRASH).alias("crashed"))
+    order = Window.partitionBy("xaid").orderBy("slot")
+    before = F.lag("last").over(order)
+    starts = F.when(before.isNull() | (F.col("first") - before > gap_ms), F.col("first"))
+    slots = slots.withColumn("starts", starts).withColumn("start", F.last("starts", ignorenulls=True).over(order))
+    sessions = slots.groupBy("xaid", "start").agg(
+        F.max("last").alias("end"), F.sum("actions").alias("actions"), F.sum("launches").alias("launches"),
+        F.max("crashed").alias("crashed"))
+    goods = timed.where((F.col("act") == ITEM_VIEW) & F.col("goods_id").isNotNull()).select("xaid", "slot", "goods_id")
+    viewed = (goods.distinct().join(slots.select("xaid", "slot", "start"), ["xaid", "slot"])
+              .groupBy("xaid", "start").agg(F.count_distinct("goods_id").alias("goods_viewed")))
+    return sessions.join(viewed, ["xaid", "start"], "left").select(
+        "xaid", epoch_ms_to_utc("start").alias("session_start"), epoch_ms_to_utc("end").alias("session_end"),
+        "actions", "launches", F.coalesce("goods_viewed", F.lit(0)).cast("bigint").alias("goods_viewed"),
+        F.coalesce("crashed", F.lit(False)).alias("crashed"))

@@ -181,3 +181,28 @@ parsed AS (
   FROM (SELECT act, CASE WHEN json_valid(log) THEN log END AS j FROM lines))
 SELECT xaid, list({'acttime': acttime, 'act': act} ORDER BY acttime NULLS FIRST, act) AS actions
 FROM parsed WHERE xaid IS NOT NULL AND xaid <> '' GROUP BY xaid"""
+
+_ACTIONS = f"""actions AS (
+  SELECT * FROM (
+    SELECT CAST(strptime(dt, '%Y%m%d') AS DATE) AS dt, act, {_typed('xaid', 'string')} AS xaid,
+      {_typed('uid', 'bigint')} AS user_id, {_typed('goods_id', 'bigint')} AS goods_id,
+      {_typed('acttime', 'bigint')} AS acttime
+    FROM (SELECT dt, act, CASE WHEN json_valid(log) THEN log END AS j
+          FROM (SELECT DISTINCT dt, act, log FROM action_log)))
+  WHERE xaid <> '')"""
+
+DEVICE_SESSIONS_SQL = f"""WITH {_ACTIONS},
+gaps AS (SELECT *, acttime - lag(acttime) OVER (PARTITION BY xaid ORDER BY acttime) AS gap
+         FROM actions WHERE acttime IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800000) OVER (PARTITION BY xaid ORDER BY acttime) AS no
+             FROM gaps)
+SELECT xaid, epoch_ms(min(acttime)) AS session_start, epoch_ms(max(acttime)) AS session_end, count(*) AS actions,
+  count(*) FILTER (act = '1') AS launches, count(DISTINCT goods_id) FILTER (act = '3') AS goods_viewed,
+  bool_or(act = '5') AS crashed
+FROM numbered GROUP BY xaid, no"""
+
+LOAD_ACTIVITY_DAY_SQL = f"""WITH {_ACTIONS},
+launches AS (SELECT * FROM actions WHERE act = '1')
+SELECT xaid, count(*) AS times, min(dt) = (SELECT max(dt) FROM launches) AS is_new FROM (
+  SELECT l.xaid, f.dt FROM launches l JOIN (SELECT xaid, min(dt) AS dt FROM launches GROUP BY xaid) f ON l.xaid = f.xaid
+  WHERE l.dt = (SELECT max(dt) FROM launches)) GROUP BY xaid"""

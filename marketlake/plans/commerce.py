@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.functions.columns import day_from_key, safe_ratio
+from marketlake.plans.behavior import ITEM_VIEW, LAUNCH
 
 ORDER_COLUMNS = ["order_id", "order_date", "user_id", "order_money", "order_type", "order_status",
                  "pay_id", "update_time"]
@@ -182,3 +183,75 @@ def order_delivery_daily(deliveries: DataFrame) -> DataFrame:
     once = drop_null_keys(deliveries, "order_id").drop("dt").distinct()
     return once.groupBy(F.to_date("create_time").alias("dt"), "addr_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.sum("carriage_money").cast("decimal(38,2)").alias("carriage_money"))
+
+
+def last_states(orders: DataFrame, *values: str) -> DataFrame:
+    """``(order_id, state)``: each order version as a struct whose greatest value is the order's last state.
+
+    Versions are ranked by ``update_time``, ``order_status``, ``pay_id`` (NULL lowest), then ``values``.
+    """
+    return drop_null_keys(orders, "order_id").select(
+        "order_id", F.struct("update_time", "order_status", "pay_id", *values).alias("state"))
+
+
+def reconcile_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, deliveries: DataFrame,
+                     addresses: DataFrame) -> DataFrame:
+    """Every order in any extract, with what was ordered, paid and delivered, and what doesn't add up.
+
+    Payments and deliveries extracted on two days count once. All extracts meet in one grouped pass
+    over the order id, which combines rows before its shuffle.
+    """
+    once = lambda df: drop_null_keys(df, "order_id").drop("dt").distinct()
+    known = addresses.select("addr_id", "user_id", F.lit(True).alias("known")).distinct()
+    delivered = once(deliveries).join(known, ["addr_id", "user_id"], "left")
+    parts = [last_states(orders, "order_money", "user_id"),
+             drop_null_keys(items, "order_id").select("order_id", F.lit(True).alias("goods")),
+             once(payments).select("order_id", "pay_money", F.lit(True).alias("paid")),
+             delivered.select("order_id", "carriage_money", F.lit(True).alias("delivered"),
+                              F.col("known").isNull().alias("astray"))]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    flags = [F.coalesce(F.max(name), F.lit(False)).alias(name) for name in ("goods", "paid", "delivered", "astray")]
+    facts = rows.groupBy("order_id").agg(F.max("state").alias("state"), F.sum("pay_money").cast(MONEY).alias("paid_money"),
+                                         F.sum("carriage_money").cast(MONEY).alias("carriage_money"), *flags)
+    status, money = F.col("state.order_status"), F.col("state.order_money")
+    checks = {"no_order": F.col("state").isNull(), "no_goods": ~F.col("goods"),
+              "not_marked_paid": (status == 0) & F.col("paid"), "no_payment": (status != 0) & ~F.col("paid"),
+              "wrong_amount": money != F.col("paid_money"), "unpaid_delivery": F.col("delivered") & ~F.col("paid"),
+              "unknown_address": F.col("astray")}
+    issues = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in checks.items()]))
+    return facts.select("order_id", "state.user_id", money.alias("order_money"), status.alias("order_status"),
+                        "paid_money", "carriage_money", issues.alias("issues"))
+
+
+def customer_summary(users: DataFrame, actions: DataFrame, orders: DataFrame, items: DataFrame, goods: DataFrame,
+                     categories: DataFrame) -> DataFrame:
+    """One row per customer: days of app use, goods viewed, orders, money spent, favourite category.
+
+    ``actions`` has ``dt``, ``act`` (launches and item views), ``user_id`` and ``goods_id``. Every table is
+    reduced to one row per customer before it meets the customers, and repeated rows change nothing.
+    """
+    launched, viewed = F.col("act") == LAUNCH, F.col("act") == ITEM_VIEW
+    days = actions.where(launched).groupBy("user_id").agg(F.count_distinct("dt").alias("active_days"),
+                                                          F.max("dt").alias("last_active"))
+    seen = actions.where(viewed).groupBy("user_id").agg(F.count_distinct("goods_id").alias("goods_viewed"))
+    states = last_states(orders, "order_money", "user_id").groupBy("order_id").agg(F.max("state").alias("state"))
+    states = states.select("order_id", "state.user_id", "state.order_money", "state.order_status")
+    spent = F.sum(F.when(F.col("order_status") == 1, F.col("order_money"))).cast(MONEY)
+    ordered = states.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"), spent.alias("spent"))
+    category_of = (goods.select("goods_id", "third_category_id")
+                   .join(categories.select("third_category_id", "first_category_id"), "third_category_id")
+                   .select("goods_id", "first_category_id").distinct())
+    bought = drop_null_keys(items, "order_id").select("order_id", "goods_id").distinct().join(category_of, "goods_id")
+    counted = (bought.join(states.select("order_id", "user_id"), "order_id")
+               .groupBy("user_id", "first_category_id").agg(F.count(F.lit(1)).alias("n")))
+    favourite = counted.groupBy("user_id").agg(
+        F.max(F.struct("n", (-F.col("first_category_id")).alias("least"))).alias("best"))
+    result = drop_null_keys(users, "user_id").select("user_id").distinct()
+    for part in (days, seen, ordered, favourite):
+        result = result.join(part, "user_id", "left")
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return result.select("user_id", number("active_days"), "last_active", number("goods_viewed"), number("orders"),
+                         F.coalesce("spent", F.lit(0)).cast(MONEY).alias("spent"),
+                         (-F.col("best.least")).cast("int").alias("top_category_id"))

@@ -89,3 +89,47 @@ ORDER_DELIVERY_DAILY_SQL = """SELECT CAST(create_time AS DATE) AS dt, addr_id, c
   CAST(sum(carriage_money) AS DECIMAL(38,2)) AS carriage_money
 FROM (SELECT DISTINCT order_id, addr_id, user_id, carriage_money, create_time FROM order_delivery
       WHERE order_id IS NOT NULL) GROUP BY 1, 2"""
+
+_STATES = """states AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC, order_status DESC,
+      pay_id DESC NULLS LAST, order_money DESC, user_id DESC) AS rn
+    FROM user_order WHERE order_id IS NOT NULL) WHERE rn = 1)"""
+
+RECONCILE_ORDERS_SQL = f"""WITH {_STATES},
+paid AS (SELECT order_id, sum(pay_money) AS money FROM (
+  SELECT DISTINCT * EXCLUDE (dt) FROM payment_flow WHERE order_id IS NOT NULL) GROUP BY order_id),
+deliveries AS (SELECT DISTINCT * EXCLUDE (dt) FROM order_delivery WHERE order_id IS NOT NULL),
+sent AS (SELECT order_id, sum(carriage_money) AS money, bool_or(NOT EXISTS (
+  SELECT 1 FROM user_addr a WHERE a.addr_id = d.addr_id AND a.user_id = d.user_id)) AS astray
+  FROM deliveries d GROUP BY order_id),
+ids AS (SELECT order_id FROM states UNION SELECT order_id FROM order_item WHERE order_id IS NOT NULL
+        UNION SELECT order_id FROM paid UNION SELECT order_id FROM sent)
+SELECT i.order_id, s.user_id, s.order_money, s.order_status, CAST(p.money AS DECIMAL(38,2)) AS paid_money,
+  CAST(d.money AS DECIMAL(38,2)) AS carriage_money,
+  list_filter([
+    CASE WHEN s.order_id IS NULL THEN 'no_order' END,
+    CASE WHEN i.order_id NOT IN (SELECT order_id FROM order_item WHERE order_id IS NOT NULL) THEN 'no_goods' END,
+    CASE WHEN s.order_status = 0 AND p.order_id IS NOT NULL THEN 'not_marked_paid' END,
+    CASE WHEN s.order_status <> 0 AND p.order_id IS NULL THEN 'no_payment' END,
+    CASE WHEN s.order_money <> p.money THEN 'wrong_amount' END,
+    CASE WHEN d.order_id IS NOT NULL AND p.order_id IS NULL THEN 'unpaid_delivery' END,
+    CASE WHEN d.astray THEN 'unknown_address' END], lambda x: x IS NOT NULL) AS issues
+FROM ids i LEFT JOIN states s ON i.order_id = s.order_id LEFT JOIN paid p ON i.order_id = p.order_id
+LEFT JOIN sent d ON i.order_id = d.order_id"""
+
+CUSTOMER_SUMMARY_SQL = f"""WITH {_STATES}, {clean_cte(1, 'launches')}, {clean_cte(3, 'views')},
+sold AS (SELECT DISTINCT s.user_id, i.order_id, i.goods_id, c.first_category_id AS category
+  FROM order_item i JOIN states s ON i.order_id = s.order_id JOIN goods_info g ON i.goods_id = g.goods_id
+  JOIN category_code c ON g.third_category_id = c.third_category_id),
+favourite AS (SELECT user_id, category, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, category) AS place
+  FROM (SELECT user_id, category, count(*) AS n FROM sold GROUP BY user_id, category)),
+used AS (SELECT user_id, count(DISTINCT dt) AS days, max(dt) AS last FROM launches GROUP BY user_id),
+viewed AS (SELECT user_id, count(DISTINCT goods_id) AS goods FROM views GROUP BY user_id),
+ordered AS (SELECT user_id, count(*) AS orders, sum(order_money) FILTER (order_status = 1) AS spent
+  FROM states GROUP BY user_id)
+SELECT u.user_id, coalesce(l.days, 0) AS active_days, l.last AS last_active, coalesce(v.goods, 0) AS goods_viewed,
+  coalesce(o.orders, 0) AS orders, CAST(coalesce(o.spent, 0) AS DECIMAL(38,2)) AS spent, f.category AS top_category_id
+FROM (SELECT DISTINCT user_id FROM shop_user WHERE user_id IS NOT NULL) u
+LEFT JOIN used l ON u.user_id = l.user_id LEFT JOIN viewed v ON u.user_id = v.user_id
+LEFT JOIN ordered o ON u.user_id = o.user_id LEFT JOIN favourite f ON u.user_id = f.user_id AND f.place = 1"""

@@ -75,3 +75,20 @@ UNION ALL
 SELECT vid, uid, 'gift', make_timestamp(timestamp * 1000000) FROM gift_record"""
 
 LARGE_GIFTS_SQL = f"""SELECT uid, vid, {_GOLD} AS gold, timestamp FROM gift_record WHERE {_GOLD} >= 100"""
+
+
+def _whole(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+HOST_DAILY_REPORT_SQL = f"""WITH shown AS (
+  SELECT *, CAST(to_timestamp(began) AT TIME ZONE 'UTC' AS DATE) AS dt
+  FROM (SELECT DISTINCT *, {_whole('start_time')} AS began FROM video_info) WHERE began IS NOT NULL),
+hosts AS (SELECT uid, dt, count(DISTINCT vid) AS videos, sum({_whole('end_time')} - began) AS seconds,
+  sum(watch_num) AS watches, sum({_whole('share_num')}) AS shares FROM shown GROUP BY uid, dt),
+given AS (SELECT v.uid, v.dt, count(*) AS gifts, sum({_whole('g.gold')}) AS gold
+  FROM (SELECT DISTINCT uid, dt, vid FROM shown) v JOIN gift_record g ON v.vid = g.vid GROUP BY v.uid, v.dt)
+SELECT h.uid, h.dt, CAST(h.videos AS BIGINT) AS videos, CAST(coalesce(h.seconds, 0) AS BIGINT) AS live_seconds,
+  CAST(coalesce(h.watches, 0) AS BIGINT) AS watches, CAST(coalesce(h.shares, 0) AS BIGINT) AS shares,
+  CAST(coalesce(g.gifts, 0) AS BIGINT) AS gifts, CAST(coalesce(g.gold, 0) AS BIGINT) AS gold
+FROM hosts h LEFT JOIN given g ON h.uid = g.uid AND h.dt = g.dt"""

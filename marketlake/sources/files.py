@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +110,23 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str
     return load_stored(df.sparkSession, path, df.schema)
 
 
+def replace_days(df: DataFrame, path: str, days: Iterable, day_col: str = "dt") -> DataFrame:
+    """Replace exactly ``days`` (dates) of a table stored by day, and return the table.
+
+    A day that ``df`` has no rows for is emptied, which a dynamic overwrite alone wouldn't do.
+    """
+    spark, days = df.sparkSession, set(days)
+    written = Observation()
+    rows = df.where(F.col(day_col).isin(*days)).observe(written, F.collect_set(day_col).alias("days"))
+    table = store(rows, path, [day_col], dynamic=True)
+    missing = days - set(written.get["days"])
+    held = table.where(F.col(day_col).isin(*missing)).select(day_col).distinct().collect() if missing else []
+    others = T.StructType([field for field in df.schema if field.name != day_col])
+    for row in held:
+        spark.createDataFrame([], others).write.mode("overwrite").parquet(f"{path}/{day_col}={row[0]}")
+    return load_stored(spark, path, df.schema) if held else table
+
+
 def load_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its schema, columns in the schema's order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
