@@ -12,10 +12,9 @@ from marketlake.session import fresh_dir
 from marketlake.sources.files import read_source, store
 
 
-def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return c.order_goods_wide(read_source(spark, source_dir, "order_item"),
-                              read_source(spark, source_dir, "goods_info"),
-                              read_source(spark, source_dir, "category_code"))
+def _item_tables(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """Order lines with the tables that describe their goods."""
+    return [read_source(spark, source_dir, name) for name in ("order_item", "goods_info", "category_code")]
 
 
 def clean_order_dimensions(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -41,7 +40,7 @@ def user_profile(spark: SparkSession, source_dir: str, out: str | None = None) -
 
 
 def order_goods_wide(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, _wide(spark, source_dir), "order_goods_wide", out)
+    return stored(spark, c.order_goods_wide(*_item_tables(spark, source_dir)), "order_goods_wide", out)
 
 
 def daily_gmv(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -49,11 +48,11 @@ def daily_gmv(spark: SparkSession, source_dir: str, out: str | None = None) -> D
 
 
 def goods_sales(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, c.goods_sales(_wide(spark, source_dir)), "goods_sales", out)
+    return stored(spark, c.goods_sales(c.goods_sold(*_item_tables(spark, source_dir))), "goods_sales", out)
 
 
 def top_categories(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    return stored(spark, c.top_categories(_wide(spark, source_dir)), "top_categories", out)
+    return stored(spark, c.top_categories(c.goods_sold(*_item_tables(spark, source_dir))), "top_categories", out)
 
 
 def conversion_funnel(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from marketlake.plans import behavior as b
 from marketlake.plans import commerce as c
 from marketlake.session import fresh_dir
 from marketlake.sources import extracts, keyvalue, warehouse
-from marketlake.sources.files import load_stored, read_source, store, write_delimited
+from marketlake.sources.files import read_source, replace_days, store, write_delimited
 
 SNAPSHOT_DAY = _dt.date(2026, 4, 5)
 CHANGE_DAYS = (_dt.date(2026, 3, 2), _dt.date(2026, 4, 5))
@@ -56,13 +56,8 @@ def import_order_changes(spark: SparkSession, source_dir: str, out: str | None =
     """
     orders = read_source(spark, source_dir, "user_order").drop("dt")
     rows = extracts.change_rows(orders, "order_date", "update_time", start=days[0], end=days[1])
-    table = _table_name("order_changes")
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    out = out or fresh_dir(spark, "order_changes")
-    warehouse.create_external_table(spark, table, columns, out, partition_by=["load_dt"])
     loaded = [days[0] + _dt.timedelta(n) for n in range((days[1] - days[0]).days + 1)]
-    warehouse.overwrite_partitions(rows, table, days=loaded, day_col="load_dt")
-    return load_stored(spark, out, rows.schema).select(*rows.columns)
+    return replace_days(rows, out or fresh_dir(spark, "order_changes"), loaded, "load_dt")
 
 
 def gmv_csv_export(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:

@@ -108,20 +108,31 @@ def daily_gmv(orders: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sales reports
 
-def goods_sales(wide: DataFrame) -> DataFrame:
-    """Order lines and revenue per day, goods name and top-level category."""
-    revenue = F.col("goods_amount").cast("decimal(10,0)") * F.col("order_curr_price")
-    return (wide.groupBy("dt", "goods_name", "first_category_name")
-            .agg(F.count(F.lit(1)).alias("order_total"), F.sum(revenue).cast(MONEY).alias("price_total")))
+def goods_sold(items: DataFrame, goods: DataFrame, categories: DataFrame) -> DataFrame:
+    """Order lines and revenue per day and goods item, with the item's name and top-level category.
+
+    Lines are summed up before the joins, so a popular item meets them as one row per day.
+    """
+    revenue = F.col("goods_amount").cast("decimal(10,0)") * F.col("curr_price")
+    sold = clean_order_items(items).groupBy("dt", "goods_id").agg(F.count(F.lit(1)).alias("lines"),
+                                                                  F.sum(revenue).alias("revenue"))
+    return (sold.join(goods.select("goods_id", "goods_name", "third_category_id"), "goods_id")
+            .join(categories.select("third_category_id", "first_category_name"), "third_category_id"))
+
+
+def goods_sales(sold: DataFrame) -> DataFrame:
+    """Order lines and revenue per day, goods name and top-level category, from ``goods_sold``."""
+    return (sold.groupBy("dt", "goods_name", "first_category_name")
+            .agg(F.sum("lines").alias("order_total"), F.sum("revenue").cast(MONEY).alias("price_total")))
 
 
-def top_categories(wide: DataFrame, k: int = 10) -> DataFrame:
+def top_categories(sold: DataFrame, k: int = 10) -> DataFrame:
     """Each day's top ``k`` first-level categories by order lines; ties by name.
 
     Counting first leaves one row per day and category; the ranking window is limited per day
     before its shuffle (``WindowGroupLimit``).
     """
-    per_cat = wide.groupBy("dt", "first_category_name").agg(F.count(F.lit(1)).alias("order_total"))
+    per_cat = sold.groupBy("dt", "first_category_name").agg(F.sum("lines").alias("order_total"))
     w = Window.partitionBy("dt").orderBy(F.desc("order_total"), F.asc("first_category_name"))
     ranked = per_cat.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k)

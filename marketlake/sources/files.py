@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,18 +113,23 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str
 def replace_days(df: DataFrame, path: str, days: Iterable, day_col: str = "dt") -> DataFrame:
     """Replace exactly ``days`` (dates) of a table stored by day, and return the table.
 
-    A day that ``df`` has no rows for is emptied, which a dynamic overwrite alone wouldn't do.
+    A dynamic overwrite leaves a day that ``df`` has no rows for as it was; such a day still has its old
+    files afterwards and is emptied then.
     """
-    spark, days = df.sparkSession, set(days)
-    written = Observation()
-    rows = df.where(F.col(day_col).isin(*days)).observe(written, F.collect_set(day_col).alias("days"))
-    table = store(rows, path, [day_col], dynamic=True)
-    missing = days - set(written.get["days"])
-    held = table.where(F.col(day_col).isin(*missing)).select(day_col).distinct().collect() if missing else []
+    spark, chosen = df.sparkSession, F.col(day_col).isin(*days)
+
+    def first_files() -> dict:
+        files = spark.read.schema(df.schema).parquet(path).where(chosen).select(day_col, "_metadata.file_path")
+        return dict(map(tuple, files.groupBy(day_col).agg(F.min("file_path")).collect()))
+
+    store(spark.createDataFrame([], df.schema), path, [day_col], mode="append")  # adds nothing but a missing folder
+    before = first_files()
+    table = store(df.where(chosen), path, [day_col], dynamic=True)
+    stale = before.items() & first_files().items() if before else ()
     others = T.StructType([field for field in df.schema if field.name != day_col])
-    for row in held:
-        spark.createDataFrame([], others).write.mode("overwrite").parquet(f"{path}/{day_col}={row[0]}")
-    return load_stored(spark, path, df.schema) if held else table
+    for day, _ in stale:
+        spark.createDataFrame([], others).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+    return load_stored(spark, path, df.schema) if stale else table
 
 
 def load_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -39,9 +39,9 @@ def test_skewed_counts_combine_before_the_shuffle(spark, src):
 
 def test_top_n_per_group_is_limited_per_task(spark, src):
     gifts, videos = read_source(spark, src, "gift_record"), read_source(spark, src, "video_info")
-    wide = c.order_goods_wide(read_source(spark, src, "order_item"), read_source(spark, src, "goods_info"),
-                              read_source(spark, src, "category_code"))
-    for df in (live.first_gifts_per_video(gifts), live.regional_leaderboard(videos, gifts), c.top_categories(wide)):
+    sold = c.goods_sold(read_source(spark, src, "order_item"), read_source(spark, src, "goods_info"),
+                        read_source(spark, src, "category_code"))
+    for df in (live.first_gifts_per_video(gifts), live.regional_leaderboard(videos, gifts), c.top_categories(sold)):
         assert "WindowGroupLimit" in _plan(df)
 
 
