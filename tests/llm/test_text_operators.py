@@ -179,6 +179,28 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.find_leaks(spark, docs, items.limit(0)).isEmpty()
 
 
+def leaks(spark, texts, items):
+    """The share found of each item in each text."""
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(spark, documents(spark, texts), items).collect()
+    return {(r.doc_id, r.item_id): round(r.share, 2) for r in found}
+
+
+def test_one_odd_value_costs_only_its_own_place(spark):
+    words = [chr(97 + n // 26) + chr(97 + n % 26) + "x" for n in range(60)]
+    words[20] = words[40] = "12"
+    changed = [*words[:40], "13", *words[41:]]
+    thrice = [*words[:50], "12", *words[51:]]
+    other = ["75" if w == "12" else w for w in thrice[:50]] + ["76"] + thrice[51:]
+    found = leaks(spark, [" ".join(changed), " ".join(other)], [" ".join(words), " ".join(thrice)])
+    assert found[0, 0] == found[1, 1] == 0.98
+
+
+def test_two_values_may_become_the_same(spark):
+    ask = "a bag holds {} red and {} blue balls, what is the chance to draw a red one"
+    assert leaks(spark, [ask.format(5, 5)], [ask.format(3, 4)]) == {(0, 0): 1.0}
+
+
 def test_listed_rows_go_and_null_ids_compare_equal(spark, odd):
     listed = odd.where("doc_id is null or doc_id = 3").select("doc_id", F.xxhash64("text").alias("text_key"))
     left = without_listed(odd, listed)
