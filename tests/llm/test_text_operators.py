@@ -201,6 +201,20 @@ def test_two_values_may_become_the_same(spark):
     assert leaks(spark, [ask.format(5, 5)], [ask.format(3, 4)]) == {(0, 0): 1.0}
 
 
+def test_changed_names_are_found_wherever_they_stand(spark):
+    ask = "{0} has {2} apples. {1} has {3} apples. How many apples do they have together?"
+    texts = [ask.format("Olga", "Peter", 7, 9), ask.format("Tom", "Anna", 3, 4).upper(), ask.format("tom", "anna", 3, 4).lower()]
+    assert leaks(spark, texts, [ask.format("Tom", "Anna", 3, 4)]) == {(0, 0): 1.0, (1, 0): 1.0, (2, 0): 1.0}
+    full = "the book that {} wrote in the old house by the sea was never printed"
+    assert leaks(spark, [full.format("Boris Stone")], [full.format("Anna Smith")]) == {(0, 0): 1.0}
+
+
+def test_lists_of_other_names_are_no_copies(spark):
+    found = leaks(spark, ["Rome Bern Oslo Riga Kyiv Lima", "Paris London Rome Berlin Madrid Vienna"],
+                  ["Paris London Rome Berlin Madrid Vienna"])
+    assert found == {(1, 0): 1.0}
+
+
 def test_listed_rows_go_and_null_ids_compare_equal(spark, odd):
     listed = odd.where("doc_id is null or doc_id = 3").select("doc_id", F.xxhash64("text").alias("text_key"))
     left = without_listed(odd, listed)
