@@ -215,6 +215,11 @@ def test_lists_of_other_names_are_no_copies(spark):
     assert found == {(1, 0): 1.0}
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    texts = ["first we ask to name the capital", "Zebra, and then a lot of other words follow it", "name it, the capital"]
+    assert leaks(spark, texts, ["Name the capital", "zebra"]) == {(0, 0): 1.0, (1, 1): 1.0}
+
+
 def test_listed_rows_go_and_null_ids_compare_equal(spark, odd):
     listed = odd.where("doc_id is null or doc_id = 3").select("doc_id", F.xxhash64("text").alias("text_key"))
     left = without_listed(odd, listed)
