@@ -38,7 +38,7 @@ CLOSED_BY_BLOCK = frozenset("p dt dd li option tr td th".split())
 
 # What element names and class, id or role words say of a block; used only to label training pages.
 MAIN = frozenset("article main".split())
-ASIDE = frozenset("nav header footer aside form menu dialog button select figure iframe ad ads advert adverts advertisement "
+ASIDE = frozenset("nav header footer aside form menu dialog button select iframe ad ads advert adverts advertisement "
                   "banner sponsored promo sidebar side comment comments reply replies discussion cookie consent notice "
                   "alert popup modal newsletter subscribe signup login search share social related breadcrumb breadcrumbs "
                   "pagination toolbar widget copyright menu navigation complementary contentinfo".split())

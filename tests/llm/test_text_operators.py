@@ -263,6 +263,14 @@ def test_pages_give_their_article(spark):
     assert found == {n: f"Title {n}\nFirst & bold text {n}.\nAnd some more of it, number {n}." for n in range(120)} | {200: "", None: ""}
 
 
+def test_captions_of_an_article_stay(spark):
+    figure = "<figure><img src=a.png><figcaption>The river seen from bridge {0}.</figcaption></figure>"
+    rows = [(n, "u", page(n, f"<p>First text {n}.</p>{figure.format(n)}<p>And some more of it, number {n}.</p>")) for n in range(120)]
+    found = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: f"Title {n}\nFirst text {n}.\nThe river seen from bridge {n}.\nAnd some more of it, number {n}."
+                     for n in range(120)}
+
+
 def test_pipeline_runs_over_odd_rows(spark, odd_dir):
     packed = corpus_pipeline.run(spark, odd_dir)
     assert packed.columns == packing.PACKED_SCHEMA.names and packed.count() > 100
