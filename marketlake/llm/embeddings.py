@@ -157,9 +157,14 @@ def _graph_links(spark: SparkSession, placed: DataFrame, least: float) -> DataFr
     return both.distinct()
 
 
-def recall(distinct: DataFrame, links: DataFrame, least: float, queries: int = AUDITED) -> float:
-    """The share of links found for some vectors, against comparing those with all others."""
-    chosen = distinct.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).select("id", "embedding").toArrow()
+def recall(placed: DataFrame, links: DataFrame, least: float, queries: int = AUDITED) -> float:
+    """The share of its links that the graph found for a vector outside crowds, on average over some of them.
+
+    They are compared with all others outside crowds. Links with crowds need no graph, and there are so
+    many that they would hide lost ones. Vectors without links say nothing and are left out.
+    """
+    lone = placed.where("crowd < 0").select("id", "embedding")
+    chosen = lone.orderBy(F.xxhash64("id", F.lit("audit"))).limit(queries).toArrow()
     if not chosen.num_rows:
         return 1.0
     ids, x = chosen.column("id").to_numpy(), matrix(chosen.column("embedding"))
@@ -167,13 +172,14 @@ def recall(distinct: DataFrame, links: DataFrame, least: float, queries: int = A
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                own, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
+                own = batch.column("id").to_numpy()
                 close = (matrix(batch.column("embedding")) @ x.T >= least) & (own[:, None] != ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(copies @ close)], names=["id", "links"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close.sum(0))], names=["id", "links"])
 
-    true = distinct.mapInArrow(count, "id long, links long").agg(F.sum("links")).first()[0] or 0
-    found = links.where(F.col("id").isin(ids.tolist())).agg(F.sum("links")).first()[0] or 0
-    return found / true if true else 1.0
+    true = lone.mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")).where("links > 0")
+    found = links.where(F.col("id").isin(ids.tolist())).groupBy("id").agg(F.count("*").alias("found"))
+    share = true.join(found, "id", "left").agg(F.avg(F.coalesce("found", F.lit(0)) / F.col("links"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def link_vectors(spark: SparkSession, vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
@@ -183,7 +189,7 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, least: float = MIN_COS
     directly, ``component_id`` is the least id reachable, and ``kept`` marks the vector that has it.
     Vectors that are NULL, zero or hold NULL or non-finite components are linked with nothing, and so
     are those of another length than most. After linking, recall is measured against brute force for
-    some vectors; if it is too low, clusters overlap twice as much the next time.
+    some vectors outside crowds; if it is too low, clusters overlap twice as much the next time.
     """
     vectors = vectors.select("vec_id", F.when(usable("embedding"), F.col("embedding")).alias("embedding"))
     length = vectors.groupBy(F.size("embedding").alias("n")).count().where("n > 0").orderBy(F.desc("count"), "n").first()
@@ -200,10 +206,11 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, least: float = MIN_COS
         p, overlap = plan(matrix(sample.column("embedding")), total, least), OVERLAP
         while True:
             placed = staged(spark, _placed(distinct, p, overlap), "placed_vectors")
-            links = staged(spark, _crowd_links(placed, least).unionAll(_graph_links(spark, placed, least)), "vector_links")
-            if overlap >= len(p.centres) or recall(distinct, links, least) >= MIN_RECALL:
+            found = staged(spark, _graph_links(spark, placed, least), "graph_links")
+            if overlap >= len(p.centres) or recall(placed, found, least) >= MIN_RECALL:
                 break
             overlap *= 2
+        links = staged(spark, _crowd_links(placed, least), "crowd_links").unionAll(found)
     own = vectors.select("vec_id", F.when(fit, F.col("embedding")).alias("embedding"))
     if links is None:
         return own.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),

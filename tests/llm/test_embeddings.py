@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from marketlake.llm import embeddings
 from marketlake.llm.embeddings import link_vectors
 
 
@@ -23,3 +24,18 @@ def test_links_equal_brute_force(spark):
     assert all(found[n].component_id <= n and found[n].kept == (found[n].component_id == n) for n in range(700))
     assert all((found[n].n_links, found[n].component_id, found[n].kept) == (0, n, True) for n, _ in odd)
     assert link_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<double>")).isEmpty()
+
+
+def test_a_crowd_does_not_hide_links_lost_outside_it(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CLUSTER", 20)  # many small clusters, so that links cross their borders
+    monkeypatch.setattr(embeddings, "OVERLAP", 1)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(780, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[180:] = vectors[0] + rng.normal(size=(600, 4)) * 0.01
+    rows = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in link_vectors(spark, rows).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.9
+    lone = [n for n in range(180) if close[n].sum() > 1 and not close[n, 180:].any()]
+    assert len(lone) > 100 and np.mean([found[n] / (close[n].sum() - 1) for n in lone]) >= 0.94
