@@ -11,7 +11,8 @@ import os
 import duckdb
 
 TABLES = ("action_log", "beacon_posts", "shop_user", "user_extend", "category_code", "goods_info",
-          "user_order", "order_item", "order_delivery", "user_addr", "payment_flow", "video_info", "gift_record", "documents")
+          "user_order", "order_item", "order_delivery", "user_addr", "payment_flow", "video_info", "gift_record", "documents",
+          "labels", "benchmark")
 
 
 def data_dir(scale: str) -> str:
