@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +103,8 @@ def format_windows(turns: DataFrame, tokenizer: str, budget: int = WINDOW_TOKENS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def formatted() -> Iterator[tuple]:
-            for row, text, ids in encoded_turns(batches, tokenizer):
-                yield (row["conv_id"], row["block"]), row["place"], row["role"], text, len(ids) // 4
+            for row, text, tokens in counted_turns(batches, tokenizer):
+                yield (row["conv_id"], row["block"]), row["place"], row["role"], text, tokens
 
         blocks = groupby(formatted(), lambda turn: turn[0])
         yield from in_batches(((*key, *window) for key, turns in blocks
@@ -114,13 +115,14 @@ def format_windows(turns: DataFrame, tokenizer: str, budget: int = WINDOW_TOKENS
     return dealt.repartition("conv_id", "block").sortWithinPartitions(order).mapInArrow(cut, WINDOW_SCHEMA)
 
 
-def encoded_turns(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int = 256) -> Iterator[tuple]:
-    """Each row with its formatted text and that text's token ids, read a few rows at a time."""
+def counted_turns(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int = 2000) -> Iterator[tuple]:
+    """Each row with its formatted text and that text's tokens, read a few rows at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, size):
             rows = batch.slice(at, size).to_pylist()
             texts = [f"{TURN}{escape(row['role'])}{TEXT}{escape(row['text'])}{END}" for row in rows]
-            yield from zip(rows, texts, encoder(tokenizer).encode(texts))
+            _, ends = encoder(tokenizer).encode(pa.array(texts))
+            yield from zip(rows, texts, np.diff(ends, prepend=0).tolist())
 
 
 def block_windows(turns: Iterable[tuple[int, str, str, int]], budget: int, history: int) -> Iterator[tuple]:

@@ -32,9 +32,10 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, end_id:
     """Documents as token pieces of at most ``size`` ids; only longer documents are cut."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_ids, found in encoded(batch, tokenizer, end_id):
-                rows = [(doc, at // size, at, min(size, len(ids) // 4 - at), zlib.crc32(ids[4 * at:4 * (at + size)]))
-                        for doc, ids in zip(doc_ids, found) for at in range(0, len(ids) // 4, size)]
+            for doc_ids, ids, ends in encoded(batch, tokenizer, end_id):
+                places = zip(doc_ids.to_pylist(), [0, *ends[:-1].tolist()], ends.tolist())
+                rows = [(doc, (at - start) // size, at - start, min(size, end - at), zlib.crc32(ids[at:min(at + size, end)]))
+                        for doc, start, end in places for at in range(start, end, size)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), *[pa.int64()] * 3))],
                     names=PIECE_SCHEMA.names)

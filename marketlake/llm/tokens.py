@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,12 @@ from marketlake.sources.files import read_source
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 2
 
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+SMALL_LETTERS = "".join(c for c in LETTERS if c == c.lower())
+# The tokenizer's vocabulary writes bytes as characters: those without a visible one are numbered from 256.
+BYTE_MARKS = np.arange(256, dtype="<u4")
+BYTE_MARKS[[*range(33), *range(127, 161), 173]] = range(256, 324)
+BYTE_MARKS[32] = 32  # spaces part words
 # Characters at a word's end that the tokenizer always splits from its letters.
 TRAILING = ".,;:!?*$%&#|)]}\"-"
 
@@ -41,67 +49,79 @@ def tokenizer_path(folder: str | None = None) -> str:
 class WordEncoder:
     """Ids of whole texts from a tokenizer that lower-cases, drops white space and marks word ends.
 
-    No token spans white space, so a text's ids are those of its words in order. At most ``limit``
-    words are kept; then the store starts anew.
+    No token spans white space, so a text's ids are those of its words in order. Words are split, told
+    apart and looked up in Arrow, and only new ones go to the tokenizer. At most ``limit`` words are kept;
+    then the store starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 1_200_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        self.tokenizer, self.limit, self.known = Tokenizer.from_file(path), limit, {}
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        # Small letters need no normalising and no splitting but at spaces, which is half of the work.
+        self.by_spaces = Tokenizer.from_file(path)
+        self.by_spaces.normalizer = normalizers.Sequence([])
+        self.by_spaces.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn_letters(self, words: list[str]) -> None:
-        """Words of letters only are encoded together: each is one run of ids with one word end."""
-        for at in range(0, len(words), 2000):
-            part = words[at:at + 2000]
-            ids = np.frombuffer(self._encode([" ".join(part)])[0], "<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(part):
-                pieces = (ids[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
-            else:
-                pieces = self._encode(part)
-            self.known.update(zip(part, pieces))
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > self.limit:
-            self.known = {}
-        letters, parts, rest = set(), [], set()
-        for word in words:
-            core = word.rstrip(TRAILING)
-            if core.isalpha() and max(core) <= "ÿ":
-                low, tail = core.lower(), word[len(core):]
-                letters.add(low)
-                if word != low:
-                    parts.append((word, low, tail))
-                    if tail:
-                        rest.add(tail)
-            else:
-                rest.add(word)
-        known = self.known
-        self._learn_letters([w for w in letters if w not in known])
-        rest = [w for w in rest if w not in known]
-        known.update(zip(rest, self._encode(rest)))
-        for word, low, tail in parts:
-            known[word] = known[low] + known[tail] if tail else known[low]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        # Python splits at four control characters that are no white space to the tokenizer.
-        odd = [any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
-        split = [[] if o else t.split() for t, o in zip(texts, odd)]
-        needed = set().union(*split)
-        while new := [w for w in needed if w not in self.known]:  # twice if the store starts anew
+        self._forget()
+
+    def _forget(self) -> None:
+        """Keep the empty word alone, which has no ids."""
+        self.words, self.ids, self.ends = pa.array([""]), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Words of small letters only are encoded together: each is one run of ids with one word end."""
+        letters = pc.equal(pc.utf8_trim(words, SMALL_LETTERS), "")
+        small = words.filter(letters)
+        edges = np.append(np.arange(0, len(small), 2000), len(small)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(edges, small), " ").to_pylist()
+        lines = [BYTE_MARKS[np.frombuffer(line.encode(), np.uint8)].tobytes().decode("utf-32-le") for line in lines]
+        ids = [e.ids for e in self.by_spaces.encode_batch_fast(lines, add_special_tokens=False)]
+        self._keep(small, ids, self.ends_word)
+        others = words.filter(pc.invert(letters))
+        self._keep(others, [e.ids for e in self.tokenizer.encode_batch_fast(others.to_pylist(), add_special_tokens=False)])
+
+    def _keep(self, words: pa.Array, ids: list[list[int]], ends_word: np.ndarray | None = None) -> None:
+        """Store words with their ids, given by word or as runs in which certain ids end a word."""
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        ends = np.cumsum([len(x) for x in ids]) if ends_word is None else np.flatnonzero(ends_word[flat]) + 1
+        self.words = pa.concat_arrays([self.words, words])
+        self.ends = np.concatenate([self.ends, ends + len(self.ids)]).astype(np.int64)
+        self.ids = np.concatenate([self.ids, flat])
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The place of each word in the store, learning those that it lacks."""
+        found = pc.index_in(words, value_set=self.words)
+        if found.null_count:
+            new = words.filter(found.is_null()).unique()
+            if len(self.words) + len(new) > self.limit:
+                self._forget()
+                new = words.filter(pc.not_equal(words, "")).unique()
             self._learn(new)
-        get = self.known.__getitem__
-        return [self._encode([t])[0] if o else b"".join(map(get, words))
-                for t, o, words in zip(texts, odd, split)]
+            found = pc.index_in(words, value_set=self.words)
+        return found.to_numpy()
+
+    def encode(self, texts: pa.Array, end_ids: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, each text followed by ``end_ids``, and where each text ends."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        # Most words are letters, perhaps with marks after them: both parts are looked up apart.
+        marks = pc.utf8_ltrim(words, LETTERS)
+        plain = pc.equal(pc.utf8_rtrim(marks, TRAILING), "")
+        core = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, TRAILING)), words)
+        numbers = self._numbers(pa.concat_arrays([core, pc.if_else(plain, marks, "")])).reshape(2, -1)
+        parts = numbers.T[coded.indices.to_numpy()].ravel()
+        sizes = np.diff(self.ends, prepend=0)[parts]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[parts] - ends, sizes)]
+        ends = np.concatenate([[0], ends])[2 * (split.offsets.to_numpy()[1:] - split.offsets[0].as_py())]
+        for end_id in end_ids:
+            ids = np.insert(ids, ends, np.uint32(end_id))
+            ends = ends + np.arange(1, len(ends) + 1)
+        return ids, ends
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -114,13 +134,19 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def encoded(batch: pa.RecordBatch, path: str, end_id: int, size: int = 200) -> Iterator[tuple[list, list[bytes]]]:
-    """Ids of a batch's documents with the end id added, a few documents at a time."""
-    end = np.array([end_id], "<u4").tobytes()
-    for at in range(0, batch.num_rows, size):
-        part = batch.slice(at, size)
-        texts = [t or "" for t in part.column("text").to_pylist()]
-        yield part.column("doc_id").to_pylist(), [ids + end for ids in encoder(path).encode(texts)]
+def encoded(batch: pa.RecordBatch, path: str, end_id: int,
+            size: int = 4_000_000) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Document ids, token ids and where each document's end, for about ``size`` bytes of text at a time.
+
+    Every document is followed by the end id; a NULL text is empty.
+    """
+    text = batch.column("text")
+    before = np.cumsum(pc.fill_null(pc.binary_length(text), 0).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), batch.num_rows]
+    for start, stop in zip(edges, edges[1:]):
+        if start < stop:
+            part = batch.slice(start, stop - start)
+            yield part.column("doc_id"), *encoder(path).encode(part.column("text"), (end_id,))
 
 
 def write_tokens(docs: DataFrame, out: str, tokenizer: str, end_id: int = END_OF_TEXT,
@@ -137,14 +163,13 @@ def write_tokens(docs: DataFrame, out: str, tokenizer: str, end_id: int = END_OF
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for doc_ids, found in encoded(batch, tokenizer, end_id):
-                sizes = np.array([len(x) // 4 for x in found], np.int64)
-                ends = np.cumsum(sizes)
-                values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+            for doc_ids, found, ends in encoded(batch, tokenizer, end_id):
+                sizes = np.diff(ends, prepend=0)
                 offsets = pa.array(np.concatenate([[0], ends]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array(np.full(len(sizes), shard, np.int32)),
-                     pa.array(start + ends - sizes), pa.array(sizes), pa.ListArray.from_arrays(offsets, values)],
+                    [doc_ids.cast(pa.int64()), pa.array(np.full(len(sizes), shard, np.int32)),
+                     pa.array(start + ends - sizes), pa.array(sizes),
+                     pa.ListArray.from_arrays(offsets, pa.array(found.view(np.int32)))],
                     names=TOKEN_SCHEMA.names)
                 start += int(ends[-1])
 

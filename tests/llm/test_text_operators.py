@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -56,8 +57,21 @@ def test_word_store_that_overflows_gives_the_same_ids(tokenizer):
     texts = [" ".join(f"Wörd{chr(97 + n % 26)}{chr(97 + k)}, x{k}" for k in range(26)) for n in range(30)]
     small = tokens.WordEncoder(tokens.tokenizer_path(), limit=60)
     for text in texts:
-        ids, = small.encode([text])
-        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        ids, ends = small.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids and ends.tolist() == [len(ids)]
+
+
+def test_word_store_on_odd_words(tokenizer):
+    """Letters of every case and kind, marks on either side, control characters and other white space."""
+    rng = random.Random(11)
+    signs = ["a", "Z", "é", "É", "ß", "ª", "µ", "ÿ", "Ÿ", "e\u0301", "中", "İ", "1", "'s", ".", ",", "\"", "-", "(", "\x1c", "\x85",
+             "\u00a0", "\u2028", "\n", " ", " ", "\t", "<s>", "\u200b", "😀"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(4000)]
+    encoder = tokens.WordEncoder(tokens.tokenizer_path())
+    ids, ends = encoder.encode(pa.array([None, *texts]), (2,))
+    assert ids[:1].tolist() == [2]
+    for text, start, end in zip(texts, ends, ends[1:]):
+        assert ids[start:end].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2], repr(text)
 
 
 def test_packing_is_gapless_and_whole(spark, odd):
