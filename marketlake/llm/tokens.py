@@ -147,6 +147,7 @@ def encoded(batch: pa.RecordBatch, path: str, end_id: int,
         if start < stop:
             part = batch.slice(start, stop - start)
             yield part.column("doc_id"), *encoder(path).encode(part.column("text"), (end_id,))
+    pa.default_memory_pool().release_unused()  # else each worker holds on to some 200 MB
 
 
 def write_tokens(docs: DataFrame, out: str, tokenizer: str, end_id: int = END_OF_TEXT,
