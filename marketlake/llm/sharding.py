@@ -6,7 +6,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marketlake.session import fresh_dir
 from marketlake.sources.files import read_source
 
 TABLE_SLOTS = 65_537  # prime, so that every step visits all slots
@@ -56,5 +58,9 @@ def write_shards(df: DataFrame, key: str, out: str, shards: tuple[str, ...] = SH
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shard of every document, by its id."""
-    return place(read_source(spark, source_dir, "documents").select("doc_id"), "doc_id")
+    """Store all documents by shard, dealt out by their id, and return where each one lies."""
+    out = fresh_dir(spark, "document_shards")
+    docs = read_source(spark, source_dir, "documents")
+    write_shards(docs, "doc_id", out)
+    placed = T.StructType([docs.schema["doc_id"], T.StructField("shard", T.StringType())])
+    return spark.read.schema(placed).parquet(out)

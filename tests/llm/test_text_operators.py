@@ -107,6 +107,12 @@ def test_every_row_gets_the_shard_of_its_key(spark, odd, tmp_path):
     assert back.count() == odd.count() and back.groupBy("text").agg(F.count_distinct("shard").alias("n")).where("n > 1").isEmpty()
 
 
+def test_all_documents_are_stored_by_shard(spark, odd, tmp_path):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    got = sharding.document_shards(spark, str(tmp_path))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, sharding.place(odd, "doc_id").select("doc_id", "shard").collect()), key=str)
+
+
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 
 
@@ -193,6 +199,13 @@ def test_reparameterised_questions_are_found(spark):
     assert decontamination.find_leaks(spark, docs, items.limit(0)).isEmpty()
 
 
+def test_very_short_items_are_reported_but_cost_no_document(spark):
+    docs = documents(spark, ["well yes it rained all day in the old town", QUESTION])
+    items = spark.createDataFrame([(1, "Yes"), (2, QUESTION)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.find_leaks(spark, docs, items).collect()) == [(0, 1), (1, 2)]
+    assert [r.doc_id for r in decontamination.without_leaks(spark, docs, items).collect()] == [0]
+
+
 def leaks(spark, texts, items):
     """The share found of each item in each text."""
     items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
