@@ -204,6 +204,18 @@ def device_sessions(spark: SparkSession, source_dir: str, out: str | None = None
     return stored(spark, b.device_sessions(actions), "device_sessions", out, partition_by=())
 
 
+def rolling_active_users(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Distinct devices of the last 7 and 28 days, for every day."""
+    return stored(spark, b.rolling_active_users(_stored_activity(spark, source_dir)), "rolling_active_users", out)
+
+
+def app_stability_report(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Crashes and crash-free devices at six levels, from all days to a build on a day."""
+    fields = [("platform", "platform", "tinyint"), ("vercode", "vercode", "string")]
+    actions = b.unique_actions(_log(spark, source_dir), fields, b.LAUNCH, b.CRASH)
+    return stored(spark, b.app_stability_report(actions), "app_stability_report", out, partition_by=())
+
+
 def load_activity_day(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Load the launches of the log's latest day into the stored tables and tell its new devices.
 

@@ -417,3 +417,47 @@ def device_sessions(actions: DataFrame, gap_ms: int = 30 * 60_000) -> DataFrame:
         "xaid", epoch_ms_to_utc("start").alias("session_start"), epoch_ms_to_utc("end").alias("session_end"),
         "actions", "launches", F.coalesce("goods_viewed", F.lit(0)).cast("bigint").alias("goods_viewed"),
         F.coalesce("crashed", F.lit(False)).alias("crashed"))
+
+
+def rolling_active_users(activity: DataFrame, days: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """For every calendar day, distinct devices active on it or on any of the ``n - 1`` days before.
+
+    A device's active day makes it count for ``n`` days, or until its next active day takes over. So each
+    active day adds one on a day and takes it back on a later one, and a running sum over the calendar gives
+    exact distinct counts, without repeating rows per window. ``activity`` is unique per day and device and
+    is read several times, so it should be stored.
+    """
+    later = F.lead("dt").over(Window.partitionBy("xaid").orderBy("dt"))
+    spans = activity.select("dt", later.alias("next_dt"))
+    starts = spans.groupBy("dt").agg(F.count(F.lit(1)).alias("starting"))
+    result = on_calendar(calendar(activity), starts, "starting")
+    order = Window.orderBy("dt")
+    for n in days:
+        ends = spans.groupBy(F.least(F.date_add("dt", n), F.coalesce("next_dt", F.date_add("dt", n))).alias("dt"))
+        result = result.join(ends.agg(F.count(F.lit(1)).alias(f"ending_{n}")), "dt", "left")
+    active = [F.sum(F.col("starting") - F.coalesce(f"ending_{n}", F.lit(0))).over(order).alias(f"active_{n}") for n in days]
+    return result.select("dt", *active)
+
+
+STABILITY_LEVELS = {"all": [], "dt": ["dt"], "platform": ["platform"], "dt+platform": ["dt", "platform"],
+                    "platform+vercode": ["platform", "vercode"], "dt+platform+vercode": ["dt", "platform", "vercode"]}
+
+
+def app_stability_report(actions: DataFrame) -> DataFrame:
+    """Crashes and share of crash-free devices by day, platform and build, with totals at every level.
+
+    ``actions`` has the launches and crashes of the two mobile platforms. Grouping sets that include the
+    device count every level in one pass; each level then has one row per device left to count.
+    """
+    columns = ["dt", "platform", "vercode", "xaid"]
+    counts = [F.count_if(F.col("act") == act).alias(name) for act, name in ((LAUNCH, "launches"), (CRASH, "crashes"))]
+    known = actions.where(F.col("platform").isin(*PLATFORM_LABELS)).groupBy(*columns).agg(*counts)
+    sets = [[F.col(c) for c in [*level, "xaid"]] for level in STABILITY_LEVELS.values()]
+    devices = known.groupingSets(sets, *columns).agg(
+        F.grouping_id().alias("left_out"), F.sum("launches").alias("launches"), F.sum("crashes").alias("crashes"))
+    # The grouping id has a bit for each column that a set leaves out.
+    names = {sum(8 >> columns.index(c) for c in columns[:3] if c not in level): name for name, level in STABILITY_LEVELS.items()}
+    found = devices.groupBy(decode_codes("left_out", names).alias("level"), *columns[:3]).agg(
+        F.sum("launches").alias("launches"), F.sum("crashes").alias("crashes"), F.count(F.lit(1)).alias("devices"),
+        F.count_if(F.col("crashes") > 0).alias("crashed_devices"))
+    return found.withColumn("crash_free", 1 - F.col("crashed_devices") / F.col("devices"))

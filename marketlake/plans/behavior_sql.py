@@ -206,3 +206,20 @@ launches AS (SELECT * FROM actions WHERE act = '1')
 SELECT xaid, count(*) AS times, min(dt) = (SELECT max(dt) FROM launches) AS is_new FROM (
   SELECT l.xaid, f.dt FROM launches l JOIN (SELECT xaid, min(dt) AS dt FROM launches GROUP BY xaid) f ON l.xaid = f.xaid
   WHERE l.dt = (SELECT max(dt) FROM launches)) GROUP BY xaid"""
+
+ROLLING_ACTIVE_USERS_SQL = f"""WITH {clean_cte(1)},
+days AS (SELECT CAST(unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY)) AS DATE) AS dt FROM clean)
+SELECT d.dt, count(DISTINCT xaid) FILTER (c.dt > d.dt - 7)::BIGINT AS active_7, count(DISTINCT xaid)::BIGINT AS active_28
+FROM days d JOIN clean c ON c.dt BETWEEN d.dt - 27 AND d.dt GROUP BY 1"""
+
+_LEVELS = {"all": "", "dt": "dt", "platform": "platform", "dt+platform": "dt, platform",
+           "platform+vercode": "platform, vercode", "dt+platform+vercode": "dt, platform, vercode"}
+APP_STABILITY_REPORT_SQL = f"""WITH {clean_cte(1, 'launched')}, {clean_cte(5, 'crashed')},
+rows AS (SELECT dt, platform, vercode, xaid, 0 AS crash FROM launched WHERE platform IN (1, 2)
+         UNION ALL SELECT dt, platform, vercode, xaid, 1 FROM crashed WHERE platform IN (1, 2))
+""" + " UNION ALL ".join(f"""SELECT '{name}' AS level, {', '.join(c if c in columns else f'NULL::{t} AS {c}'
+    for c, t in (('dt', 'DATE'), ('platform', 'TINYINT'), ('vercode', 'VARCHAR')))},
+  count(*) FILTER (crash = 0)::BIGINT AS launches, count(*) FILTER (crash = 1)::BIGINT AS crashes,
+  count(DISTINCT xaid)::BIGINT AS devices, count(DISTINCT xaid) FILTER (crash = 1)::BIGINT AS crashed_devices,
+  1 - count(DISTINCT xaid) FILTER (crash = 1) / count(DISTINCT xaid) AS crash_free
+FROM rows {f'GROUP BY {columns}' if columns else 'HAVING count(*) > 0'}""" for name, columns in _LEVELS.items())

@@ -9,12 +9,13 @@ skewed key (one goods item or one buyer holding a large share of lines) across t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.functions.columns import day_from_key, safe_ratio
 from marketlake.plans.behavior import ITEM_VIEW, LAUNCH
+from marketlake.sources.files import read_nested_delimited
 
 ORDER_COLUMNS = ["order_id", "order_date", "user_id", "order_money", "order_type", "order_status",
                  "pay_id", "update_time"]
@@ -266,3 +267,17 @@ def customer_summary(users: DataFrame, actions: DataFrame, orders: DataFrame, it
     return result.select("user_id", number("active_days"), "last_active", number("goods_viewed"), number("orders"),
                          F.coalesce("spent", F.lit(0)).cast(MONEY).alias("spent"),
                          (-F.col("best.least")).cast("int").alias("top_category_id"))
+
+
+def order_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Orders kept as tab-separated text, one row per goods item of each.
+
+    A line has the order's id, its goods (``7,12``), their amounts (``7:1,12:3``), and how many order lines
+    and pieces it has in all (``2,4``). An amount that the line lacks, or that is no number, is NULL.
+    """
+    orders = read_nested_delimited(spark, path, [
+        ("order_id", "bigint"), ("goods", "array<bigint>"), ("amounts", "map<string,bigint>"),
+        ("totals", "struct<order_lines:bigint,order_amount:bigint>")])
+    listed = orders.select("order_id", F.posexplode("goods").alias("position", "goods_id"), "amounts", "totals")
+    return listed.select("order_id", "position", "goods_id",
+                         F.try_element_at("amounts", F.col("goods_id").cast("string")).alias("amount"), "totals.*")

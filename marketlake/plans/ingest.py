@@ -93,3 +93,13 @@ def assign_event_time(line: str | Column, field: str = "acttime", fallback: str
     ms = F.try_variant_get(F.from_json(c, "map<string,variant>").getItem(field), "$", "bigint")
     fb = F.col(fallback) if isinstance(fallback, str) else fallback
     return F.coalesce(epoch_ms_to_utc(ms), fb.cast("timestamp_ntz"))
+
+
+def routed_lines(lines: DataFrame) -> DataFrame:
+    """Raw action lines with the folder they belong in: ``dt``, ``act`` and the unchanged ``log``.
+
+    ``act`` is cut from the text without parsing it: the digit right after the first ``"act":`` that has one,
+    else NULL. ``dt`` is the UTC day of the line's own time, or of its arrival when it has none.
+    """
+    return lines.select(F.to_date(assign_event_time("log")).alias("dt"),
+                        extract_route_key("log", '"act":([0-9])').alias("act"), "log")

@@ -33,3 +33,10 @@ kept AS (SELECT * FROM launches WHERE xaid IS NOT NULL AND xaid <> ''),
 days AS (SELECT CAST(unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY)) AS DATE) AS dt FROM kept),
 counts AS (SELECT dt, count(DISTINCT xaid) AS num FROM kept GROUP BY dt)
 SELECT d.dt, coalesce(c.num, 0)::BIGINT AS num FROM days d LEFT JOIN counts c USING (dt)"""
+
+LAND_RAW_LINES_BY_ROUTE_SQL = """WITH timed AS (
+  SELECT *, json_extract_string(CASE WHEN json_valid(log) THEN log END, '$.acttime') AS t FROM action_log)
+SELECT CAST(coalesce(make_timestamp(CASE WHEN regexp_full_match(t, '\\s*[+-]?[0-9]+\\s*')
+         THEN TRY_CAST(trim(t) AS BIGINT) END * 1000), arrived_at) AS DATE) AS dt,
+  nullif(regexp_extract(log, '"act":([0-9])', 1), '') AS act, log
+FROM timed"""

@@ -92,3 +92,18 @@ SELECT h.uid, h.dt, CAST(h.videos AS BIGINT) AS videos, CAST(coalesce(h.seconds,
   CAST(coalesce(h.watches, 0) AS BIGINT) AS watches, CAST(coalesce(h.shares, 0) AS BIGINT) AS shares,
   CAST(coalesce(g.gifts, 0) AS BIGINT) AS gifts, CAST(coalesce(g.gold, 0) AS BIGINT) AS gold
 FROM hosts h LEFT JOIN given g ON h.uid = g.uid AND h.dt = g.dt"""
+
+PEAK_LIVE_BROADCASTS_SQL = """WITH shown AS (
+  SELECT DISTINCT vid, area, TRY_CAST(start_time AS BIGINT) AS s, TRY_CAST(end_time AS BIGINT) AS e FROM video_info
+  WHERE regexp_full_match(start_time, '-?[0-9]+') AND regexp_full_match(end_time, '-?[0-9]+')),
+daily AS (SELECT vid, area, day, greatest(s, day * 86400) AS s, e FROM (
+  SELECT *, unnest(range(CAST(floor(s / 86400) AS BIGINT), CAST(floor((e - 1) / 86400) AS BIGINT) + 1)) AS day
+  FROM shown WHERE e > s)),
+moments AS (SELECT a.area, a.day, a.s, count(DISTINCT (b.vid, b.s, b.e)) AS live
+            FROM (SELECT DISTINCT area, day, s FROM daily) a JOIN daily b
+            ON a.area IS NOT DISTINCT FROM b.area AND a.day = b.day AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2, 3),
+totals AS (SELECT area, day, count(*)::BIGINT AS broadcasts FROM daily GROUP BY 1, 2)
+SELECT m.area, CAST(make_timestamp(m.day * 86400000000) AS DATE) AS dt, broadcasts, live::BIGINT AS peak,
+  make_timestamp(m.s * 1000000) AS peak_at
+FROM moments m JOIN totals t ON m.area IS NOT DISTINCT FROM t.area AND m.day = t.day
+QUALIFY row_number() OVER (PARTITION BY m.area, m.day ORDER BY live DESC, m.s) = 1"""

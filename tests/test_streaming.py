@@ -9,6 +9,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from marketlake.jobs import ingest
 from marketlake.jobs.ingest import LANDED_SCHEMA
 from marketlake.plans.ingest import flatten_actions
 from marketlake.streaming import stateful, windows
@@ -58,6 +59,26 @@ def test_landing_equals_batch_across_restart(spark, tmp_out):
     assert '"uid":5' in merged and '"act":"1"' in merged
 
 
+def test_raw_lines_land_by_route_across_restart(spark, tmp_out):
+    # made-up lines: quoted and spaced action types, a truncated one, a repeat, no time, a carriage return
+    day, later = pd.Timestamp("2026-03-02 23:59:00"), pd.Timestamp("2026-03-03 00:01:00")
+    good = '{"act":1,"acttime":1772445600000}'
+    first = [(good, later), (good, later), ('{"act":"3","acttime":"1772532000000"}', day), ('{"act": 3,"x":{"act":5}}', later)]
+    second = [('{"act":4,"acttime":17724', day), ('{"note":"a\\rb","act":2}', day), ("not\rjson", later), ('{"act":x,"act":7}', day)]
+    folder = os.path.join(tmp_out, "action_log.parquet")
+    job = lambda: ingest.land_raw_lines_by_route(spark, tmp_out, os.path.join(tmp_out, "out")).collect()
+    frame = lambda rows: pd.DataFrame(rows, columns=["log", "arrived_at"])
+    _write_batches(folder, [frame(second)])
+    assert len(job()) == 4
+    _write_batches(os.path.join(tmp_out, "later"), [frame(first)])
+    os.replace(os.path.join(tmp_out, "later", "part-0000.parquet"), os.path.join(folder, "part-0001.parquet"))
+    job()
+    d2, d3 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    places = [(d2, "1"), (d2, "1"), (d3, None), (d3, "5"), (d2, "4"), (d2, "2"), (d3, None), (d2, "7")]
+    expected = [(*place, line) for place, (line, _) in zip(places, first + second, strict=True)]
+    assert sorted(map(tuple, job()), key=str) == sorted(expected, key=str)
+
+
 def test_replicate_writes_each_row_once_per_sink_across_restart(spark, tmp_out):
     src = os.path.join(tmp_out, "src")
     _write_batches(src, [pd.DataFrame({"v": [1, 2, 2]}), pd.DataFrame({"v": [3]})])
