@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.plans import events as ev
 from marketlake.session import fresh_dir
 from marketlake.sources.files import read_source, store
+from marketlake.streaming.sources import stream_files
+from marketlake.streaming.windows import event_windows, final_revisions, with_event_time, write_windows
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,3 +70,30 @@ def arrival_tumbling_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_sliding_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.arrival_window_counts(_log(spark, source_dir), "10 seconds", "5 seconds")
+
+
+def stream_event_windows_live(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Event-time windows as a live stream counts them: 3 seconds per device, 10 seconds of disorder.
+
+    The log is replayed as it came in: each day's arrivals land in a folder, then the stream takes them as
+    one micro-batch and stops until the next day. Spark moves the watermark between micro-batches, so a row
+    is only dropped when an earlier day has closed its window, never because of rows of its own batch.
+    Every change of a window is written; the last one is returned, for windows still open at the end too.
+    """
+    root = out or fresh_dir(spark, "stream_event_windows_live")
+    rows = _timed(spark, source_dir).select("xaid", "acttime", F.to_date("arrived_at").alias("day"))
+    arrivals = store(rows, f"{root}/arrivals", ["day"])
+    # A day's own batch moves the watermark soon enough; an empty batch after each would take half as long again.
+    conf, key = spark.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(key)
+    conf.set(key, "false")
+    try:
+        for day, in sorted(arrivals.select("day").distinct().collect()):
+            landed = arrivals.where(F.col("day") == day).drop("day")
+            landed.write.mode("append").parquet(f"{root}/landed")
+            stream = with_event_time(stream_files(spark, f"{root}/landed", "parquet", landed.schema))
+            windows = event_windows(stream, "xaid", size_ms=3000, delay_ms=10_000)
+            write_windows(windows, f"{root}/windows", f"{root}/checkpoint", mode="update").awaitTermination()
+    finally:
+        conf.set(key, before)
+    return final_revisions(spark.read.parquet(f"{root}/windows").drop("batch"))

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from marketlake.jobs import stored
 from marketlake.plans import history as h
-from marketlake.sources.files import read_source
+from marketlake.session import fresh_dir
+from marketlake.sources.files import read_source, store
 
 # The day the as-of report looks at.
 AS_OF_DAY = _dt.date(2026, 3, 20)
+# Successive order ids whose history is stored together.
+SLOT_ORDERS = 1_000_000
+HISTORY_SCHEMA = ("order_id bigint, order_date timestamp_ntz, user_id bigint, order_money decimal(18,2), order_type int, "
+                  "order_status int, pay_id bigint, update_time timestamp_ntz, start_time date, end_time date, slot bigint")
 
 
 def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,3 +73,31 @@ def orders_current_upsert(spark: SparkSession, source_dir: str, out: str | None
     before = spark.read.parquet(target) if target else None
     table = h.current_state_upsert(before, read_source(spark, source_dir, "user_order"))
     return stored(spark, table, "orders_current", out, partition_by=())
+
+
+def new_order_history(spark: SparkSession, path: str) -> DataFrame:
+    """An empty stored history."""
+    return store(spark.createDataFrame([], HISTORY_SCHEMA), path, ["slot"])
+
+
+def load_order_changes(extract: DataFrame, path: str, slot_orders: int = SLOT_ORDERS) -> DataFrame:
+    """Load one extract of ``user_order`` into the history stored under ``path`` and return the history.
+
+    Files lie in folders of ``slot_orders`` successive order ids. Only the folders of changed orders are read
+    and written again; changes mostly concern recent orders, so most of a long history stays as it is.
+    Extracts may come in any order, and loading one twice changes nothing.
+    """
+    slot = F.expr(f"order_id div {slot_orders}").alias("slot")
+    slots = [row.slot for row in extract.where("order_id IS NOT NULL").select(slot).distinct().collect()]
+    table = extract.sparkSession.read.schema(HISTORY_SCHEMA).parquet(path)
+    merged = h.with_late_changes(table.where(F.col("slot").isin(slots)), h.dated_changes(extract))
+    return store(merged.select("*", slot), path, ["slot"], dynamic=True).drop("slot")
+
+
+def order_history_late_changes(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Load every extract in turn; each change counts from the day it happened, not the day it was loaded."""
+    out, orders = out or fresh_dir(spark, "order_history_late_changes"), read_source(spark, source_dir, "user_order")
+    new_order_history(spark, out)
+    for day, in sorted(orders.select("dt").distinct().collect()):
+        history = load_order_changes(orders.where(F.col("dt") == day), out)
+    return history

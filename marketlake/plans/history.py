@@ -128,3 +128,30 @@ def current_state_upsert(target: DataFrame | None, changes: DataFrame) -> DataFr
     if target is not None:
         rows = target.select(*ORDER_COLUMNS).unionByName(rows)
     return latest_order_versions(rows)
+
+
+def dated_changes(orders: DataFrame) -> DataFrame:
+    """One change per order and UTC day of its ``update_time``: what the order was at that day's end.
+
+    The columns are those of a stored history without ``end_time``. Rows equal in ``update_time`` are ranked
+    by status, payment (NULL lowest), money, order date, buyer and type.
+    """
+    ranked = ["update_time", "order_status", "pay_id", "order_money", "order_date", "user_id", "order_type"]
+    best = F.max(F.struct(*ranked)).alias("v")
+    daily = (orders.where(F.col("order_id").isNotNull())
+             .groupBy("order_id", F.to_date("update_time").alias("start_time")).agg(best))
+    return daily.select("order_id", *[F.col(f"v.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"], "start_time")
+
+
+def with_late_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored versions with ``dated_changes`` put in where they belong, however late they come.
+
+    Only orders with a change are looked at again: a version that a change falls into is cut short, and the
+    change lasts until the order's next one. A change of a day that has a version already replaces it if it
+    ranks higher. All other orders' versions are taken over as stored.
+    """
+    changed = changes.select("order_id").distinct()
+    versions = history.join(changed, "order_id", "left_semi").select(*ORDER_COLUMNS, "start_time").unionByName(changes)
+    next_start = F.lead("start_time").over(Window.partitionBy("order_id").orderBy("start_time"))
+    cut = dated_changes(versions).select(*ORDER_COLUMNS, "start_time", F.coalesce(F.date_sub(next_start, 1), open_end()).alias("end_time"))
+    return history.join(changed, "order_id", "left_anti").select(*HISTORY_COLUMNS).unionByName(cut)

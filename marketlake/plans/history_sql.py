@@ -52,3 +52,13 @@ ORDERS_CURRENT_UPSERT_SQL = """SELECT * EXCLUDE (rn) FROM (
     row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC, order_status DESC,
       pay_id DESC NULLS LAST, order_date DESC, user_id DESC, order_money DESC, order_type DESC) AS rn
   FROM user_order WHERE order_id IS NOT NULL) WHERE rn = 1"""
+
+ORDER_HISTORY_LATE_CHANGES_SQL = """WITH changes AS (
+  SELECT order_id, order_date, user_id, order_money, order_type, order_status, pay_id, update_time,
+    CAST(update_time AS DATE) AS day
+  FROM user_order WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id, CAST(update_time AS DATE) ORDER BY update_time DESC, order_status DESC,
+    pay_id DESC NULLS LAST, order_money DESC, order_date DESC, user_id DESC, order_type DESC) = 1)
+SELECT * EXCLUDE (day), day AS start_time,
+  coalesce(lead(day) OVER (PARTITION BY order_id ORDER BY day) - 1, DATE '9999-12-31') AS end_time
+FROM changes"""

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from marketlake.jobs import ingest
+from marketlake.jobs import events, ingest
 from marketlake.jobs.ingest import LANDED_SCHEMA
 from marketlake.plans.ingest import flatten_actions
 from marketlake.streaming import stateful, windows
@@ -225,3 +227,28 @@ def test_per_batch_word_counts_add_up_to_the_whole_count(spark):
     whole = text.word_count(spark, source)
     assert sorted(map(tuple, summed.collect())) == sorted(map(tuple, whole.collect()))
     assert per_batch.select("batch_id").distinct().count() >= 1
+
+
+def test_live_windows_count_what_they_must_and_nothing_too_late(spark, tmp_out):
+    rng = random.Random(2)
+    start, rows = 1_772_409_600_000, []  # made-up actions over five arrival days, many of them late
+    for day in (0, 1, 3, 4, 5):
+        for _ in range(80):
+            arrived = start + day * 86_400_000 + rng.randrange(0, 86_400_000, 500)
+            rows.append((arrived, rng.choice("ab"), arrived - rng.choice([0, 2000, 9000, 40_000, 90_000_000, 200_000_000])))
+    rows.sort()
+    log = pd.DataFrame([(pd.Timestamp(at, unit="ms"), f'{{"xaid":"{device}","acttime":{t}}}', "1", "h") for at, device, t in rows],
+                       columns=["arrived_at", "log", "act", "agent_host"])
+    _write_batches(os.path.join(tmp_out, "action_log.parquet"), [log])
+    got = {(r.xaid, r.window_end): r.cnt for r in events.stream_event_windows_live(spark, tmp_out).collect()}
+    days = sorted({at // 86_400_000 for at, _, _ in rows})
+    least, most = Counter(), Counter()
+    for at, device, t in rows:
+        end = t - t % 3000 + 3000
+        window = device, dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=end)
+        day_before = max((d for d in days if d < at // 86_400_000), default=0)
+        closed = max((u for a, _, u in rows if a // 86_400_000 < day_before), default=0) - 10_000
+        least[window] += end > max(u for a, _, u in rows if a <= at) - 10_000
+        most[window] += end > closed
+    assert set(got) <= {w for w, n in most.items() if n} and sum(least.values()) < sum(most.values()) < len(rows)
+    assert all(least[w] <= got.get(w, 0) <= most[w] for w in most)
