@@ -24,6 +24,11 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(out)
 
 
+def small_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """From now on, hand rows to Python ``rows`` at a time: Spark's 10,000 take much memory when rows are texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def bounded_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged table for broadcast if it has at most ``rows`` rows; larger ones are shuffled."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -59,9 +59,8 @@ class WordEncoder:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         # Small letters need no normalising and no splitting but at spaces, which is half of the work.
-        self.by_spaces = Tokenizer.from_file(path)
-        self.by_spaces.normalizer = normalizers.Sequence([])
-        self.by_spaces.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.whole = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.by_spaces = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -77,16 +76,24 @@ class WordEncoder:
         small = words.filter(letters)
         edges = np.append(np.arange(0, len(small), 2000), len(small)).astype(np.int32)
         lines = pc.binary_join(pa.ListArray.from_arrays(edges, small), " ").to_pylist()
-        lines = [BYTE_MARKS[np.frombuffer(line.encode(), np.uint8)].tobytes().decode("utf-32-le") for line in lines]
-        ids = [e.ids for e in self.by_spaces.encode_batch_fast(lines, add_special_tokens=False)]
-        self._keep(small, ids, self.ends_word)
+        lines = (BYTE_MARKS[np.frombuffer(line.encode(), np.uint8)].tobytes().decode("utf-32-le") for line in lines)
+        ids = self._encode(self.by_spaces, lines, 1)
+        self._keep(small, ids, np.flatnonzero(self.ends_word[np.concatenate(ids)]) + 1)
         others = words.filter(pc.invert(letters))
-        self._keep(others, [e.ids for e in self.tokenizer.encode_batch_fast(others.to_pylist(), add_special_tokens=False)])
-
-    def _keep(self, words: pa.Array, ids: list[list[int]], ends_word: np.ndarray | None = None) -> None:
-        """Store words with their ids, given by word or as runs in which certain ids end a word."""
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        ends = np.cumsum([len(x) for x in ids]) if ends_word is None else np.flatnonzero(ends_word[flat]) + 1
+        ids = self._encode(self.whole, others.to_pylist(), 2000)
+        self._keep(others, ids, np.cumsum([len(x) for x in ids]))
+
+    def _encode(self, steps: tuple, texts: Iterable[str], size: int) -> list[np.ndarray]:
+        """Ids of each text; the tokenizer's own results are large, so only ``size`` texts have them at once."""
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps
+        texts, ids = iter(texts), [self.ids[:0]]
+        while part := list(islice(texts, size)):
+            ids += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        return ids
+
+    def _keep(self, words: pa.Array, ids: list[np.ndarray], ends: np.ndarray) -> None:
+        """Store words with their ids and where each word's end."""
+        flat, ends = np.concatenate(ids), ends[len(ends) - len(words):]
         self.words = pa.concat_arrays([self.words, words])
         self.ends = np.concatenate([self.ends, ends + len(self.ids)]).astype(np.int64)
         self.ids = np.concatenate([self.ids, flat])
