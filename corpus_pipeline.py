@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.llm import decontamination, packing, secrets, simhash, toxicity
-from marketlake.llm.common import staged
+from marketlake.llm.common import small_batches, staged
 from marketlake.llm.tokens import tokenizer_path
 from marketlake.sources.files import read_source
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, doesn't reject as toxic."""
+    small_batches(spark)
     return toxicity.without_toxic(docs, read_source(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints differ in two bits at most."""
+    small_batches(spark)
     return simhash.one_per_group(spark, docs)
 
 
@@ -31,11 +33,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts masked."""
+    small_batches(spark)
     return secrets.without_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as token pieces, each with its place in a training sequence."""
+    small_batches(spark)
     return packing.pack(spark, packing.pieces(docs, tokenizer_path()))
 
 
