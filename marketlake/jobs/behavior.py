@@ -12,7 +12,7 @@ from marketlake.jobs import staged, stored
 from marketlake.operators.text import salted_count
 from marketlake.plans import behavior as b
 from marketlake.session import fresh_dir
-from marketlake.sources.files import load_stored, read_source, replace_days, store
+from marketlake.sources.files import read_source, replace_days, store
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,7 +236,8 @@ def load_activity_day(spark: SparkSession, source_dir: str, out: str | None = No
         store(b.new_devices(earlier), f"{out}/new_devices", ["dt"])
     activity = replace_days(activity_of(log.where(F.col("dt") == key)), f"{out}/device_activity", [day])
     activity = activity.where(F.col("dt") == day)
-    known = load_stored(spark, f"{out}/new_devices", activity.select("dt", "xaid").schema).where(F.col("dt") < day)
+    devices = spark.createDataFrame([], activity.select("dt", "xaid").schema)
+    known = store(devices, f"{out}/new_devices", ["dt"], mode="append").where(F.col("dt") < day)  # adds a missing folder
     new = replace_days(b.newly_seen(activity, known), f"{out}/new_devices", [day]).where(F.col("dt") == day)
     marked = activity.join(new.select("xaid", F.lit(True).alias("found")), "xaid", "left")
     return marked.select("xaid", "times", F.coalesce("found", F.lit(False)).alias("is_new"))

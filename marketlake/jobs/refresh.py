@@ -59,7 +59,7 @@ def refresh_reports(spark: SparkSession, source_dir: str, out: str | None = None
     in_range = lambda df: df.where(F.col("dt").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d")))
     written: dict[str, DataFrame] = {}
 
-    def wave(tables: dict[str, DataFrame]) -> None:
+    def wave(tables: dict[str, DataFrame], days: list[_dt.date] = days) -> None:
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
             put = lambda item: (item[0], replace_days(item[1], f"{out}/{item[0]}", days))
             written.update(pool.map(put, tables.items()))
@@ -90,16 +90,19 @@ def refresh_reports(spark: SparkSession, source_dir: str, out: str | None = None
     activity, crashes = written["device_activity"], written["crash_summary"]
     devices = spark.createDataFrame([], activity.select("dt", "xaid").schema)
     known = store(devices, f"{out}/new_devices", ["dt"], mode="append")  # adds nothing but a missing folder
-    wave({"new_devices": b.newly_seen(activity.where(F.col("dt").between(start, end)), known.where(F.col("dt") < start)),
+    # These compare days, so a change shows in stored later days too: a device may have been new earlier.
+    last = activity.agg(F.max("dt")).first()[0] or end
+    following = [start + _dt.timedelta(n) for n in range((max(end, last) - start).days + 1)]
+    wave({"new_devices": b.newly_seen(activity.where(F.col("dt") >= start), known.where(F.col("dt") < start)),
           "active_user_growth": b.active_user_growth(activity),
           "churned_devices": b.churned_devices(activity),
-          "daily_churn": b.daily_churn(activity),
-          "launch_totals": b.launch_totals(activity),
+          "daily_churn": b.daily_churn(activity)}, following)
+    wave({"launch_totals": b.launch_totals(activity),
           "launch_frequency": b.launch_frequency(activity),
           "crashes_by_platform": b.crashes_by_platform(crashes),
           "android_crashes_by_version": b.android_crashes_by_version(crashes),
           "ios_crashes_by_version": b.ios_crashes_by_version(crashes)})
-    wave({"new_user_growth": b.new_user_growth(activity, written["new_devices"])})
+    wave({"new_user_growth": b.new_user_growth(activity, written["new_devices"])}, following)
 
     totals = store(b.all_time_distributions(launches), f"{out}/all_time_distributions")
     written["all_time_distributions"] = totals.withColumn("dt", F.lit(None).cast("date"))

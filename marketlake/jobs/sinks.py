@@ -40,12 +40,14 @@ def import_user_snapshot(spark: SparkSession, source_dir: str, out: str | None =
 
 
 def import_order_increment(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
-    """Load all order lines into ``load_dt`` partitions by creation day. A rerun replaces the whole table,
-    so a day that has no lines any more goes. Returns the stored table."""
+    """Load the source's order lines into ``load_dt`` partitions by creation day.
+
+    Each day that the source has lines of is replaced, and all other stored days stay. Returns the stored table.
+    """
     items = read_source(spark, source_dir, "order_item").drop("dt")
     rows = extracts.increment_rows(items, "create_time")
     out = out or fresh_dir(spark, "order_increment")
-    return store(rows, out, partition_by=["load_dt"])
+    return store(rows, out, partition_by=["load_dt"], dynamic=True)
 
 
 def import_order_changes(spark: SparkSession, source_dir: str, out: str | None = None,
