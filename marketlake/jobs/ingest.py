@@ -12,9 +12,6 @@ from marketlake.sources.files import load_stored, read_source
 from marketlake.streaming.landing import land, land_actions
 from marketlake.streaming.sources import stream_table_file
 
-# Tasks that write a folder of one micro-batch, so that a busy day and action type isn't left to one.
-FILES_PER_FOLDER = 4
-
 LANDED_SCHEMA = "post_id bigint, action_index int, event_time timestamp_ntz, line string, dt date, act string"
 
 
@@ -40,7 +37,7 @@ def land_raw_lines_by_route(spark: SparkSession, source_dir: str, out: str | Non
     root = out or fresh_dir(spark, "land_raw_lines_by_route")
     lines = ingest.routed_lines(stream_table_file(spark, source_dir, "action_log").select("log", "arrived_at"))
     lines = lines.withColumn("dt", F.col("dt").cast("string"))  # text files take no date columns
-    land(lines, f"{root}/lines", f"{root}/checkpoint", fmt="text", files_per_folder=FILES_PER_FOLDER).awaitTermination()
+    land(lines, f"{root}/lines", f"{root}/checkpoint", fmt="text").awaitTermination()
     # Only \n ends a line: a carriage return inside one stays there.
     landed = spark.read.schema("log string, dt string, act string").option("lineSep", "\n").text(f"{root}/lines")
     return landed.select(F.col("dt").cast("date").alias("dt"), "act", "log")

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.plans.ingest import flatten_actions
 
 
+# Tasks that write a folder of one micro-batch.
+FILES_PER_FOLDER = 4
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,21 +31,17 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
 
 def land(df: DataFrame, out: str, checkpoint: str, partition_by: Sequence[str] = ("dt", "act"),
          fmt: str = "parquet", max_records_per_file: int = 0, available_now: bool = True,
-         interval: str | None = None, files_per_folder: int = 1) -> StreamingQuery:
+         interval: str | None = None, files_per_folder: int = FILES_PER_FOLDER) -> StreamingQuery:
     """Write a stream into ``<out>/<col>=<value>/...`` folders.
 
-    Each micro-batch is repartitioned by the folder columns, so a batch writes one file per folder
-    instead of one per task and folder (streaming has no adaptive rebalancing); a batch's size is
-    bounded by the trigger and the source's per-trigger limits. A backfill whose batches hold a
-    large day per folder sets ``files_per_folder`` to spread each folder over that many tasks (by
-    a hash of the row, the same on every retry). ``available_now`` processes what is there and
-    stops (a scheduled run); otherwise the query keeps running with a trigger ``interval``, which
-    with ``max_records_per_file`` sizes files.
+    Each micro-batch is repartitioned by the folder columns and a hash of the row (the same on every
+    retry), so a batch writes at most ``files_per_folder`` files into a folder and a busy folder is
+    written by as many tasks. A batch's size is bounded by the trigger and the source's per-trigger
+    limits. ``available_now`` processes what is there and stops (a scheduled run); otherwise the query
+    keeps running with a trigger ``interval``, which with ``max_records_per_file`` sizes files.
     """
     if partition_by:
-        spread = [F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_folder))] \
-            if files_per_folder > 1 else []
-        df = df.repartition(*partition_by, *spread)
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_folder)))
     writer = (df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
               .partitionBy(*partition_by).outputMode("append"))
     if max_records_per_file:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.columns import lenient_json_fields
 from marketlake.operators.text import word_count
+from marketlake.streaming.landing import land
 
 BATCH_COL = "batch_id"
 
@@ -75,12 +76,10 @@ def platform_route(log: str = "log") -> Column:
 
 
 def write_routes(df: DataFrame, out: str, checkpoint: str, route: str = "route",
-                 fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
-    """Each route to its own sink folder ``<out>/<route>=<value>``, exactly once; each micro-batch
-    writes one file per route."""
-    writer = (df.repartition(route).writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint)
-              .partitionBy(route))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+                 fmt: str = "parquet", available_now: bool = True, files_per_route: int = 32) -> StreamingQuery:
+    """Each route to its own sink folder ``<out>/<route>=<value>``, exactly once. There are few routes,
+    so each one's rows of a micro-batch are spread over ``files_per_route`` tasks."""
+    return land(df, out, checkpoint, [route], fmt, available_now=available_now, files_per_folder=files_per_route)
 
 
 def replicate(df: DataFrame, sinks: Mapping[str, str], checkpoint: str, fmt: str = "parquet",
