@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +45,12 @@ def allowed_lateness_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_action_rows(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Write late rows and accepted windows to separate outputs; return the late rows.
 
-    Rows are tagged once and kept (memory, spilling to disk) for both outputs.
+    Tagged rows are stored once for both outputs, so a lost executor doesn't cost them.
     """
     out = out or fresh_dir(spark, "late_action_rows")
-    tagged = ev.tagged_actions(_timed(spark, source_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store(ev.accepted_windows(tagged), f"{out}/windows")
-        return store(ev.late_rows(tagged), f"{out}/late")
-    finally:
-        tagged.unpersist()
+    tagged = store(ev.tagged_actions(_timed(spark, source_dir)), fresh_dir(spark, "tagged_actions"))
+    store(ev.accepted_windows(tagged), f"{out}/windows")
+    return store(ev.late_rows(tagged), f"{out}/late")
 
 
 def multi_source_windows(spark: SparkSession, source_dir: str) -> DataFrame:
