@@ -54,7 +54,7 @@ class WordEncoder:
     then the store starts anew.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
