@@ -46,7 +46,7 @@ def find_voters(texts: list[str], labels: np.ndarray, most: int = MAX_VOTERS) ->
     share, strength = max(np.mean(labels), 1e-9) if len(labels) else 1.0, {}
     for sign, n in toxic.items():
         expected = share * (n + clean[sign])
-        if n > 9 * clean[sign] and 2 * n * np.log(n / expected) > 30:
+        if n > 9 * clean[sign] and 2 * n * np.log(n / expected) > 17:
             strength[sign] = n * np.log(n / expected)
     best = sorted(strength, key=lambda s: (-strength[s], s))[:most]
     return list(dict.fromkeys([*INSULTS, *best]))
@@ -84,7 +84,7 @@ class Model:
         return float(sigmoid(self.bias + sum(map(self.weights.__getitem__, signs(text) & self.weights.keys()))))
 
 
-def train(texts: list[str], labels: np.ndarray, ridge: float = 0.03) -> Model:
+def train(texts: list[str], labels: np.ndarray, ridge: float = 0.003) -> Model:
     """Find voters, label the texts with the generative model, and fit a linear classifier to that.
 
     Repeated texts count once. Without toxic examples the built-in insults still vote.
