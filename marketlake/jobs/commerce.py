@@ -94,3 +94,19 @@ def customer_summary(spark: SparkSession, source_dir: str, out: str | None = Non
     summary = c.customer_summary(read_source(spark, source_dir, "shop_user"),
                                  staged(spark, actions, "customer_actions", partition_by=()), *tables)
     return stored(spark, summary, "customer_summary", out, partition_by=())
+
+
+def order_lead_times(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """How many of each day's orders were paid, dispatched and refunded, and how long that took."""
+    tables = [read_source(spark, source_dir, name) for name in ("user_order", "payment_flow", "order_delivery")]
+    return stored(spark, c.order_lead_times(*tables), "order_lead_times", out)
+
+
+def audit_daily_extracts(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Missing days, repeats, unusable rows and rows of another day in each table, before reports run."""
+    times = {"user_order": "update_time", "order_item": "create_time", "payment_flow": "pay_time",
+             "order_delivery": "create_time"}
+    extracts = {name: (read_source(spark, source_dir, name), time) for name, time in times.items()}
+    counts = c.extract_day_counts(read_source(spark, source_dir, "action_log"), extracts)
+    audit = c.audit_daily_extracts(staged(spark, counts, "extract_counts", partition_by=()), ["action_log", *times])
+    return stored(spark, audit, "audit_daily_extracts", out, partition_by=())

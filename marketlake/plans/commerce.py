@@ -9,11 +9,11 @@ skewed key (one goods item or one buyer holding a large share of lines) across t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.functions.columns import day_from_key, safe_ratio
+from marketlake.functions.columns import day_from_key, epoch_ms_to_utc, safe_ratio, with_json_fields
 from marketlake.plans.behavior import ITEM_VIEW, LAUNCH
 from marketlake.sources.files import read_nested_delimited
 
@@ -269,6 +269,67 @@ def customer_summary(users: DataFrame, actions: DataFrame, orders: DataFrame, it
                          (-F.col("best.least")).cast("int").alias("top_category_id"))
 
 
+def _seconds(start: str, end: str) -> Column:
+    """Whole seconds between two wall-clock times, rounded down; negative if they are the other way round."""
+    return F.floor(F.expr(f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS DECIMAL(18, 6))")).cast("long")
+
+
+def order_lead_times(orders: DataFrame, payments: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per day of creation: orders paid, dispatched and refunded, and the waits for payment and for dispatch.
+
+    Of each wait, ``_half`` and ``_most`` are the times within which at least 50 % and 90 % of the orders were
+    served. The extracts meet in one grouped pass over the order id, which combines rows before its shuffle;
+    the percentiles are exact and combine counts per second of waiting, not orders.
+    """
+    parts = orders.select("order_id", F.col("order_date").alias("created"), (F.col("order_status") == 2).alias("refund"))
+    for df, time, name in ((payments, "pay_time", "paid_at"), (deliveries, "create_time", "sent_at")):
+        parts = parts.unionByName(df.select("order_id", F.col(time).alias(name)), allowMissingColumns=True)
+    facts = drop_null_keys(parts, "order_id").groupBy("order_id").agg(
+        *[F.min(name).alias(name) for name in ("created", "paid_at", "sent_at")], F.max("refund").alias("refund"))
+    waits = facts.where(F.col("created").isNotNull()).select(
+        F.to_date("created").alias("dt"), "paid_at", "sent_at", "refund",
+        _seconds("created", "paid_at").alias("pay_wait"), _seconds("paid_at", "sent_at").alias("dispatch_wait"))
+    within = [F.expr(f"CAST(percentile_disc({share}) WITHIN GROUP (ORDER BY {wait}) AS BIGINT)").alias(f"{wait}_{name}")
+              for wait in ("pay_wait", "dispatch_wait") for name, share in (("half", 0.5), ("most", 0.9))]
+    return waits.groupBy("dt").agg(F.count(F.lit(1)).alias("orders"), F.count("paid_at").alias("paid"),
+                                   F.count("sent_at").alias("dispatched"), F.count_if("refund").alias("refunded"), *within)
+
+
+def extract_day_counts(actions: DataFrame, extracts: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows, repeats, unusable rows and rows of another day in each table and extract day that has rows.
+
+    ``extracts`` gives each order table with the column that holds a row's own time. Rows are told apart by a
+    digest of all their columns, so repeats are counted without sending whole rows through a shuffle.
+    """
+    def checked(df: DataFrame, name: str, unusable: Column, own_day: Column) -> DataFrame:
+        return df.where(F.col("day").isNotNull()).select(
+            F.lit(name).alias("table_name"), F.col("day").alias("dt"), "digest", unusable.alias("unusable"),
+            F.coalesce(own_day != F.col("day"), F.lit(False)).alias("other_day"))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        whole = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]))
+        return df.withColumns({"digest": F.unhex(F.sha2(whole, 256)), "day": day_from_key("dt")})
+
+    lines = with_json_fields(keyed(actions), "log", [("xaid", "xaid", "string"), ("acttime", "acttime", "bigint")],
+                             ["day", "digest"])
+    rows = checked(lines, "action_log", F.coalesce(F.col("xaid") == "", F.lit(True)),
+                   F.to_date(epoch_ms_to_utc("acttime")))
+    for name, (df, time) in extracts.items():
+        rows = rows.unionByName(checked(keyed(df), name, F.col("order_id").isNull(), F.to_date(time)))
+    same = rows.groupBy("table_name", "dt", "digest", "unusable", "other_day").agg(F.count(F.lit(1)).alias("n"))
+    count = lambda flag: F.sum(F.when(F.col(flag), F.col("n")).otherwise(0)).alias(flag)
+    return same.groupBy("table_name", "dt").agg(F.sum("n").alias("row_count"), F.sum(F.col("n") - 1).alias("repeated"),
+                                                count("unusable"), count("other_day"))
+
+
+def audit_daily_extracts(counts: DataFrame, tables: list[str]) -> DataFrame:
+    """``extract_day_counts`` for every table and calendar day between the first and last extract; a missing
+    extract is a row of zeros."""
+    days = counts.agg(F.explode(F.sequence(F.min("dt"), F.max("dt"))).alias("dt"))
+    grid = days.select(F.explode(F.array(*map(F.lit, tables))).alias("table_name"), "dt")
+    return grid.join(counts, ["table_name", "dt"], "left").fillna(0)
+
+
 def order_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Orders kept as tab-separated text, one row per goods item of each.
 

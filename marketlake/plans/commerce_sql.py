@@ -133,3 +133,40 @@ SELECT u.user_id, coalesce(l.days, 0) AS active_days, l.last AS last_active, coa
 FROM (SELECT DISTINCT user_id FROM shop_user WHERE user_id IS NOT NULL) u
 LEFT JOIN used l ON u.user_id = l.user_id LEFT JOIN viewed v ON u.user_id = v.user_id
 LEFT JOIN ordered o ON u.user_id = o.user_id LEFT JOIN favourite f ON u.user_id = f.user_id AND f.place = 1"""
+
+ORDER_LEAD_TIMES_SQL = """WITH o AS (SELECT order_id, min(order_date) AS created, bool_or(order_status = 2) AS refund
+           FROM user_order WHERE order_id IS NOT NULL GROUP BY order_id),
+p AS (SELECT order_id, min(pay_time) AS paid_at FROM payment_flow GROUP BY order_id),
+d AS (SELECT order_id, min(create_time) AS sent_at FROM order_delivery GROUP BY order_id),
+w AS (SELECT CAST(created AS DATE) AS dt, paid_at, sent_at, refund,
+        CAST(floor((epoch_us(paid_at) - epoch_us(created)) / 1000000) AS BIGINT) AS pay_wait,
+        CAST(floor((epoch_us(sent_at) - epoch_us(paid_at)) / 1000000) AS BIGINT) AS dispatch_wait
+      FROM o LEFT JOIN p USING (order_id) LEFT JOIN d USING (order_id) WHERE created IS NOT NULL)
+SELECT dt, count(*) AS orders, count(paid_at) AS paid, count(sent_at) AS dispatched,
+  count(*) FILTER (refund) AS refunded,
+  quantile_disc(pay_wait, 0.5) AS pay_wait_half, quantile_disc(pay_wait, 0.9) AS pay_wait_most,
+  quantile_disc(dispatch_wait, 0.5) AS dispatch_wait_half, quantile_disc(dispatch_wait, 0.9) AS dispatch_wait_most
+FROM w GROUP BY dt"""
+
+_OWN_TIMES = {"user_order": "update_time", "order_item": "create_time", "payment_flow": "pay_time",
+              "order_delivery": "create_time"}
+_EXTRACT_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, dt, count(*) AS row_count,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name}) u WHERE u.dt = t.dt) AS repeated,
+  count(*) FILTER (order_id IS NULL) AS unusable,
+  count(*) FILTER (CAST({time} AS DATE) <> CAST(strptime(dt, '%Y%m%d') AS DATE)) AS other_day
+FROM {name} t GROUP BY dt""" for name, time in _OWN_TIMES.items())
+AUDIT_DAILY_EXTRACTS_SQL = f"""WITH lines AS (SELECT dt, CASE WHEN json_valid(log) THEN CAST(log AS JSON) END AS j FROM action_log),
+counts AS ({_EXTRACT_COUNTS} UNION ALL
+SELECT 'action_log', dt, count(*),
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM action_log) u WHERE u.dt = t.dt),
+  count(*) FILTER (coalesce(json_extract_string(j, '$.xaid'), '') = ''),
+  count(*) FILTER (CAST(make_timestamp(1000 * TRY_CAST(json_extract_string(j, '$.acttime') AS BIGINT)) AS DATE)
+                   <> CAST(strptime(dt, '%Y%m%d') AS DATE))
+FROM lines t GROUP BY dt),
+days AS (SELECT CAST(unnest(generate_series(min(strptime(dt, '%Y%m%d')), max(strptime(dt, '%Y%m%d')), INTERVAL 1 DAY)) AS DATE)
+         AS dt FROM counts)
+SELECT n.table_name, d.dt, coalesce(row_count, 0) AS row_count, coalesce(repeated, 0) AS repeated,
+  coalesce(unusable, 0) AS unusable, coalesce(other_day, 0) AS other_day
+FROM days d, (SELECT unnest(['action_log', 'user_order', 'order_item', 'payment_flow', 'order_delivery']) AS table_name) n
+LEFT JOIN counts c ON c.table_name = n.table_name AND strptime(c.dt, '%Y%m%d') = d.dt"""
