@@ -25,11 +25,15 @@ from marketlake.sources.files import read_source
 
 SAMPLE_PAGES = 300  # pages that train the network, at most about so many
 PATH_SIZE, WORD_SIZE, SHAPE_SIZE, HIDDEN = 32, 24, 4, 16
+MAX_DEPTH = 512  # elements nested deeper stand beside each other, as in browsers
+BATCH_PAGES, BATCH_BLOCKS = 128, 20_000  # pages classified together, and their blocks with padding
 INPUT_SIZE = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
 
+# As in browsers, quotes count after an equals sign only, and a tag without an end takes the rest of the page; no text
+# is therefore scanned twice.
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(script|style|noscript|template|svg|textarea|title)\b"
-                    r"[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
-                    re.S | re.I)
+                    r"[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)"
+                    r"((?:[^>=]+|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -59,6 +63,7 @@ def blocks(page: str) -> list[Block]:
     are left out. Inline elements don't end a block. Unclosed elements end with the one around them.
     """
     found, stack, parts, linked, links, at = [], [], [], 0, 0, 0
+    paths = {}  # blocks with equal paths share one
 
     def end() -> None:
         nonlocal linked
@@ -66,7 +71,7 @@ def blocks(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 path = tuple(name for names in stack for name in names[1])
-                found.append(Block(text, path, min(1.0, linked / len(text))))
+                found.append(Block(text, paths.setdefault(path, path), min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
@@ -98,6 +103,7 @@ def blocks(page: str) -> list[Block]:
         else:
             if stack and stack[-1][0] in CLOSED_BY_BLOCK and name in CLOSED_BY_BLOCK | {"div", "h1", "h2", "h3", "ul"}:
                 stack.pop()
+            del stack[MAX_DEPTH - 1:]
             words = [w for g in _NAMES.findall(m[4]) for w in re.findall(r"[a-z]+", "".join(g).lower())]
             stack.append((name, (name, *words)))
     add(page[at:])
@@ -141,8 +147,11 @@ class Network:
             side[-1, HIDDEN:2 * HIDDEN] = 1  # remember at first
         return cls(made | {"out": rng.normal(0, 0.2, 2 * HIDDEN + 1)})
 
-    def _read(self, side: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """States of one direction over ``x`` (step, page, input); masked steps keep the state."""
+    def _read(self, side: str, x: np.ndarray, mask: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list]:
+        """States of one direction over ``x`` (step, page, input); masked steps keep the state.
+
+        What training needs of each step is returned too, unless ``keep`` is false.
+        """
         steps, pages, _ = x.shape
         h, c, states, kept = np.zeros((pages, HIDDEN)), np.zeros((pages, HIDDEN)), np.zeros((steps, pages, HIDDEN)), []
         for t in range(steps):
@@ -155,7 +164,8 @@ class Network:
             squashed = np.tanh(c)
             h = m * o * squashed + (1 - m) * h
             states[t] = h
-            kept.append((joined, i, f, o, new, before, squashed, m))
+            if keep:
+                kept.append((joined, i, f, o, new, before, squashed, m))
         return states, kept
 
     def _learn(self, side: str, kept: list, errors: np.ndarray) -> np.ndarray:
@@ -180,15 +190,15 @@ class Network:
             x[:len(page), n], mask[:len(page), n] = page, 1
         return x, mask
 
-    def _states(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list, list]:
-        ahead, kept = self._read("ahead", x, mask)
-        back, kept_back = self._read("back", x[::-1], mask[::-1])
+    def _states(self, x: np.ndarray, mask: np.ndarray, keep: bool = True) -> tuple[np.ndarray, list, list]:
+        ahead, kept = self._read("ahead", x, mask, keep)
+        back, kept_back = self._read("back", x[::-1], mask[::-1], keep)
         return np.concatenate([ahead, back[::-1], np.ones((*mask.shape, 1))], axis=2), kept, kept_back
 
     def predict(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """How likely each block of each page belongs to the article."""
         x, mask = self._padded(pages)
-        likely = sigmoid(self._states(x, mask)[0] @ self.weights["out"])
+        likely = sigmoid(self._states(x, mask, keep=False)[0] @ self.weights["out"])
         return [likely[:len(page), n] for n, page in enumerate(pages)]
 
     def train(self, pages: list[np.ndarray], labels: list[np.ndarray], passes: int = 12, seed: int = 0) -> None:
@@ -261,6 +271,18 @@ def train_network(pages: list[str], seed: int = 0) -> Network:
     return network
 
 
+def alike(sizes: list[int]) -> Iterator[list[int]]:
+    """Places of pages with blocks, by size, in parts that stay small when padded to their longest page."""
+    part = []
+    for n in sorted((n for n, size in enumerate(sizes) if size), key=sizes.__getitem__):
+        if part and (len(part) == BATCH_PAGES or (len(part) + 1) * sizes[n] > BATCH_BLOCKS):
+            yield part
+            part = []
+        part.append(n)
+    if part:
+        yield part
+
+
 def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """``pages(page_id, url, html)`` with ``text``: the article's blocks in page order, one per line.
 
@@ -276,9 +298,7 @@ def extract_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFram
     def article(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             found, texts = [blocks(page or "") for page in batch], [""] * len(batch)
-            order = sorted((n for n, own in enumerate(found) if own), key=lambda n: len(found[n]))
-            for at in range(0, len(order), 128):
-                part = order[at:at + 128]
+            for part in alike(list(map(len, found))):
                 for n, likely in zip(part, network.predict([describe(found[n]) for n in part])):
                     texts[n] = "\n".join(b.text for b, p in zip(found[n], likely) if p >= 0.5)
             yield pd.Series(texts)
