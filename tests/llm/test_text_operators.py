@@ -206,6 +206,15 @@ def test_very_short_items_are_reported_but_cost_no_document(spark):
     assert [r.doc_id for r in decontamination.without_leaks(spark, docs, items).collect()] == [0]
 
 
+def test_a_benchmark_too_large_to_broadcast_is_joined_by_few_narrow_rows(spark):
+    docs = documents(spark, [f"Before it. {QUESTION}. And after.", QUESTION.replace("120", "75"), "It says yes", LONG, None])
+    items = spark.createDataFrame([(1, QUESTION), (2, "Yes"), (3, QUESTION), (3, "says yes")], "item_id long, text string")
+    found = [sorted(map(tuple, decontamination.find_leaks(spark, docs, items, broadcast_rows=rows).collect())) for rows in (0, 1000)]
+    assert found[0] == found[1] and {(d, i) for d, _, i, _, _ in found[0]} == {(0, 1), (0, 3), (1, 1), (1, 3), (2, 2), (2, 3)}
+    plan = decontamination.leaked_texts(spark, docs, items, broadcast_rows=0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(words" in plan and "LeftSemi" in plan
+
+
 def leaks(spark, texts, items):
     """The share found of each item in each text."""
     items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
