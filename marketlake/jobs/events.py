@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from marketlake.plans import events as ev
 from marketlake.session import fresh_dir
 from marketlake.sources.files import read_source, store
+from marketlake.streaming.landing import ROCKSDB
 from marketlake.streaming.sources import stream_files
 from marketlake.streaming.windows import event_windows, final_revisions, with_event_time, write_windows
 
+# Rows of a micro-batch for each part of the state.
+STATE_ROWS = 250_000
+
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "action_log")
@@ -68,6 +72,11 @@ def arrival_sliding_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.arrival_window_counts(_log(spark, source_dir), "10 seconds", "5 seconds")
 
 
+def state_partitions(rows: int, cores: int, most: int) -> int:
+    """Parts of a stream's state for micro-batches of up to ``rows`` rows: one a core, more if they get too large."""
+    return max(1, min(most, max(cores, -(-rows // STATE_ROWS))))
+
+
 def stream_event_windows_live(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Event-time windows as a live stream counts them: 3 seconds per device, 10 seconds of disorder.
 
@@ -79,17 +88,29 @@ def stream_event_windows_live(spark: SparkSession, source_dir: str, out: str | N
     root = out or fresh_dir(spark, "stream_event_windows_live")
     rows = _timed(spark, source_dir).select("xaid", "acttime", F.to_date("arrived_at").alias("day"))
     arrivals = store(rows, f"{root}/arrivals", ["day"])
-    # A day's own batch moves the watermark soon enough; an empty batch after each would take half as long again.
-    conf, key = spark.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = conf.get(key)
-    conf.set(key, "false")
+    days = sorted(map(tuple, arrivals.groupBy("day").count().collect()))
+    conf = spark.conf
+    settings = {
+        # A day's own batch moves the watermark soon enough; an empty batch after each would take half as long again.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # Every day opens and stores each part of the state anew, so there are only as many as its rows need.
+        "spark.sql.shuffle.partitions": str(state_partitions(
+            max((rows for _, rows in days), default=0), spark.sparkContext.defaultParallelism,
+            int(conf.get("spark.sql.shuffle.partitions")))),
+        # Opening it there reads the windows still open, not all changes since the first day.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    }
+    before = {key: conf.get(key) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, value)
     try:
-        for day, in sorted(arrivals.select("day").distinct().collect()):
+        for day, _ in days:
             landed = arrivals.where(F.col("day") == day).drop("day")
             landed.write.mode("append").parquet(f"{root}/landed")
             stream = with_event_time(stream_files(spark, f"{root}/landed", "parquet", landed.schema))
             windows = event_windows(stream, "xaid", size_ms=3000, delay_ms=10_000)
             write_windows(windows, f"{root}/windows", f"{root}/checkpoint", mode="update").awaitTermination()
     finally:
-        conf.set(key, before)
+        for key, value in before.items():
+            conf.set(key, value)
     return final_revisions(spark.read.parquet(f"{root}/windows").drop("batch"))

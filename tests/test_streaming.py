@@ -252,3 +252,21 @@ def test_live_windows_count_what_they_must_and_nothing_too_late(spark, tmp_out):
         most[window] += end > closed
     assert set(got) <= {w for w, n in most.items() if n} and sum(least.values()) < sum(most.values()) < len(rows)
     assert all(least[w] <= got.get(w, 0) <= most[w] for w in most)
+
+
+def test_live_windows_keep_no_more_parts_of_state_than_their_rows_need(spark, tmp_out):
+    start = 1_772_409_600_000  # made-up actions on two days
+    log = pd.DataFrame([(pd.Timestamp(start + t, unit="ms"), f'{{"xaid":"a{t % 7}","acttime":{start + t}}}', "1", "h")
+                        for day in (0, 86_400_000) for t in range(day, day + 50_000, 1000)], columns=["arrived_at", "log", "act", "agent_host"])
+    _write_batches(os.path.join(tmp_out, "action_log.parquet"), [log])
+    cores, key = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(cores + 5))
+    try:
+        counted = events.stream_event_windows_live(spark, tmp_out, f"{tmp_out}/out").collect()
+        assert spark.conf.get(key) == str(cores + 5)
+    finally:
+        spark.conf.set(key, before)
+    assert sum(r.cnt for r in counted) == 100
+    assert len([d for d in os.listdir(f"{tmp_out}/out/checkpoint/state/0") if d.isdigit()]) == cores
+    assert events.state_partitions(10 ** 7, 12, 200) == 40 and events.state_partitions(10 ** 9, 12, 200) == 200
