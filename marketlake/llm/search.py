@@ -3,7 +3,7 @@
 Terms are runs of letters and digits. A term is worth more the rarer it is, and a document's score for
 it grows ever slower with repeats and shrinks with the document's length. Documents are read in shards.
 In each, a score is first built from the rarer terms; frequent ones are only looked up for documents
-that can still reach the best ten. How much frequent terms can add is bounded by pairs: the most that two
+that can still reach the best ten, also of the shards read before. How much frequent terms can add is bounded by pairs: the most that two
 of them give together in any document is less than the sum of what each gives at most.
 """
 
@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,14 @@ from marketlake.llm.common import staged
 from marketlake.sources.files import read_source
 
 TOP = 10
-# Queries answered in one pass, by their summed characters: this bounds the vocabulary that goes to each task.
-PASS_CHARS = 2_000_000
+# Queries answered in one pass, by the characters of their different terms and four for each use of a term in a
+# query: this bounds the vocabulary and the queries that go to each task.
+PASS_CHARS = 10_000_000
 SHARD_DOCUMENTS = 30_000
 SHARD_POSTINGS = 4_000_000
 FREQUENT_TERMS = 128
+# So few documents get all their frequent terms at once.
+FEW_ROWS = 500
 
 # ASCII characters other than letters and digits become spaces, and A to Z small letters; the bytes of all
 # other characters belong to terms.
@@ -89,7 +93,9 @@ class Shard:
         for at, term in enumerate(frequent):
             self.dense[at, self.rows[self.starts[term]:self.starts[term + 1]]] = self.gains[self.starts[term]:self.starts[term + 1]]
         self.most = self.dense.max(axis=1, initial=0)
-        self.joint = np.array([(self.dense + one).max(axis=1, initial=0) for one in self.dense])
+        self.joint = np.zeros((len(frequent), len(frequent)))
+        for at, one in enumerate(self.dense):
+            self.joint[at:, at] = self.joint[at, at:] = (self.dense[at:] + one).max(axis=1, initial=0)
 
     def bounds(self, places: np.ndarray) -> np.ndarray:
         """The most that the frequent terms from each place of the list on can add to a score."""
@@ -98,32 +104,44 @@ class Shard:
         left = np.arange(len(places), -1, -1)
         return pairs[left // 2] + np.where(left % 2, np.append(self.most[places], 0), 0)
 
-    def best(self, terms: np.ndarray, top: int = TOP) -> Iterator[tuple[int, int]]:
-        """The ``top`` documents for a query's terms as ``(id, score)``, equal scores by ascending id."""
+    def best(self, terms: np.ndarray, top: int = TOP, least: float = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and scores of the ``top`` documents for a query's terms, equal scores by ascending id.
+
+        Documents with a score below ``least`` are left out.
+        """
         places = self.place[terms]
         rare = [slice(self.starts[t], self.starts[t + 1]) for t in terms[places < 0]]
         places = places[places >= 0]
         places = places[np.argsort(-self.most[places], kind="stable")]
         scores = np.zeros(len(self.ids))
         if rare:
-            scores = np.bincount(np.concatenate([self.rows[s] for s in rare]),
-                                 np.concatenate([self.gains[s] for s in rare]), len(self.ids))
+            # Added, not assigned: without any posting, bincount gives whole numbers in spite of its weights.
+            scores += np.bincount(np.concatenate([self.rows[s] for s in rare]),
+                                  np.concatenate([self.gains[s] for s in rare]), len(self.ids))
         bounds, done = self.bounds(places), 0
 
-        def least(scores: np.ndarray) -> float:
-            return max(np.partition(scores, -top)[-top] if len(scores) >= top else 0, 1)
+        def raised(scores: np.ndarray) -> float:
+            return max(np.partition(scores, -top)[-top], least) if len(scores) >= top else least
 
-        while done < len(places) and bounds[done] >= least(scores):
+        if bounds[0] >= least:
+            least = raised(scores)
+        while done < len(places) and bounds[done] >= least:
             scores += self.dense[places[done:done + 4]].sum(axis=0)
             done = min(done + 4, len(places))
-        rows = np.flatnonzero(scores + bounds[done] >= least(scores))
+            least = raised(scores)
+        rows = np.flatnonzero(scores + bounds[done] >= least)
         scores = scores[rows]
-        for at in range(done, len(places)):
-            scores += self.dense[places[at], rows]
-            able = scores + bounds[at + 1] >= least(scores)
+        while done < len(places) and len(rows) > FEW_ROWS:
+            scores += self.dense[places[done], rows]
+            done += 1
+            least = raised(scores)
+            able = scores + bounds[done] >= least
             rows, scores = rows[able], scores[able]
-        first = [at for at in np.lexsort((self.order[rows], -scores))[:top] if scores[at] > 0]
-        yield from zip(self.ids.take(pa.array(rows[first], pa.int64())).to_pylist(), scores[first].astype(np.int64).tolist())
+        scores += self.dense[places[done:, None], rows].sum(axis=0)
+        able = scores >= raised(scores)
+        rows, scores = rows[able], scores[able]
+        first = np.lexsort((self.order[rows], -scores))[:top]
+        return rows[first], scores[first]
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -147,38 +165,57 @@ def search(spark: SparkSession, docs: DataFrame, items: DataFrame, top: int = TO
     query; rows that share a ``doc_id`` are ranked each. Very many queries are answered in several passes
     over the documents. An item without a match has no row.
     """
-    keyed = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text"))
-    passes = (keyed.agg(F.sum(F.length("text"))).first()[0] or 0) // pass_chars + 1
     hits = None
-    for number in range(passes):
-        chosen = keyed.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
-        found = best_matches(spark, docs, chosen, top)
+    for vocabulary, queries in query_passes(items, pass_chars):
+        found = best_matches(spark, docs, vocabulary, queries, top)
         hits = found if hits is None else hits.unionAll(found)
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_first("doc_id"))
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("item_id", "rank", "doc_id", "score")
 
 
-def best_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, top: int) -> DataFrame:
-    """The best documents of every shard for each query, so at least the best ones of all."""
+def query_passes(items: DataFrame, pass_chars: int) -> Iterator[tuple[dict[bytes, int], dict[int | None, np.ndarray]]]:
+    """Portions of the queries: the numbers of their terms, and by ``item_id`` the terms as numbers."""
+    keyed = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text"))
     vocabulary: dict[bytes, int] = {}
-    queries: dict[int | None, set[int]] = {}
-    for item_id, text in items.toLocalIterator():
-        terms = queries.setdefault(item_id, set())
-        terms.update(vocabulary.setdefault(term, len(vocabulary)) for term in split_terms(bytes(text or b"")))
+    queries: dict[int | None, np.ndarray] = {}
+    held = 0
+    for item_id, rows in groupby(keyed.orderBy("item_id").toLocalIterator(), itemgetter(0)):
+        terms = {term for _, text in rows for term in split_terms(bytes(text or b""))}
+        if held >= pass_chars:
+            yield vocabulary, queries
+            vocabulary, queries, held = {}, {}, 0
+        held += sum(4 if term in vocabulary else 4 + len(term) for term in terms)
+        if terms:
+            queries[item_id] = np.array(sorted(vocabulary.setdefault(term, len(vocabulary)) for term in terms), np.int32)
+    yield vocabulary, queries
+
+
+def best_matches(spark: SparkSession, docs: DataFrame, vocabulary: dict[bytes, int],
+                 queries: dict[int | None, np.ndarray], top: int) -> DataFrame:
+    """Good documents of every shard for each query, among them the best ones of all."""
     index = staged(spark, term_counts(docs, vocabulary), "term_counts")
     documents, total = index.agg(F.count_if(F.col("length") > 0), F.coalesce(F.sum("length"), F.lit(0))).first()
     holding = dict(map(tuple, index.select(F.explode("terms").alias("term")).groupBy("term").count().collect()))
     weights = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * holding.get(term, 0) + 1)))
                         for term in range(len(vocabulary))], np.int64)
-    wanted = {item_id: np.array(sorted(terms), np.int64) for item_id, terms in queries.items() if terms}
+    item_ids, wanted = pa.array(list(queries), pa.int64()), list(queries.values())
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A document below the last of the best ones in an earlier shard can't be among the best of all.
+        least = np.ones(len(wanted))
         for table in _shards(batches):
             shard = Shard(table, weights, documents, total)
-            rows = [(item_id, *hit) for item_id, terms in wanted.items() for hit in shard.best(terms, top)]
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)] or
-                                             [pa.array([], pa.int64())] * 3, names=["item_id", "doc_id", "score"])
+            found = []
+            for at, terms in enumerate(wanted):
+                rows, scores = shard.best(terms, top, least[at])
+                found.append((np.full(len(rows), at), rows, scores))
+                if len(rows) == top:
+                    least[at] = scores[-1]
+            if found:
+                numbers, rows, scores = map(np.concatenate, zip(*found))
+                yield pa.RecordBatch.from_arrays([item_ids.take(pa.array(numbers)), shard.ids.take(pa.array(rows)),
+                                                  pa.array(scores.astype(np.int64))], names=["item_id", "doc_id", "score"])
 
     return index.mapInArrow(answer, HIT_SCHEMA)
 

@@ -47,6 +47,29 @@ def test_pair_bounds_hold_and_are_tighter(spark):
     assert bounds[0] < shard.most[places].sum()
 
 
+def test_a_least_score_only_leaves_out_lower_ones(spark):
+    rng = random.Random(6)
+    words = {f"w{n}".encode(): n for n in range(300)}
+    docs = spark.createDataFrame([(n, " ".join(f"w{int(300 * rng.random() ** 3)}" for _ in range(30)), "", 0, 0)
+                                  for n in range(2000)], DOCS)
+    shard = search.Shard(search.term_counts(docs, words).toArrow(), search.np.arange(100, 400), 2000, 60_000)
+    for _ in range(50):
+        terms = search.np.array(sorted(rng.sample(range(300), 12)))
+        rows, scores = shard.best(terms)
+        for least in (scores[0] + 1, scores[4], scores[-1], scores[-1] - 1):
+            kept, same = shard.best(terms, least=least)
+            assert (kept.tolist(), same.tolist()) == (rows[scores >= least].tolist(), scores[scores >= least].tolist())
+
+
+def test_rows_of_an_item_stay_in_one_pass(spark):
+    items = spark.createDataFrame([(n % 20, f"aa b{n}", 0) for n in range(60)] + [(None, "aa", 0), (3, None, 0)], ITEMS)
+    passes = list(search.query_passes(items.repartition(4), 100))
+    assert len(passes) > 2
+    found = [(item, {term for term, number in words.items() if number in terms}) for words, queries in passes
+             for item, terms in queries.items()]
+    assert found == [(None, {b"aa"})] + [(n, {b"aa", *(f"b{n + more}".encode() for more in (0, 20, 40))}) for n in range(20)]
+
+
 def test_odd_rows(spark):
     rows = [(3, "Straße 12", "", 0, 0), (1, "STRAßE-12!", "", 0, 0), (1, "STRAßE-12!", "", 0, 0), (None, "straße", "", 0, 0),
             (7, None, "", 0, 0), (8, "", "", 0, 0), (9, "other " * 50_000, "", 0, 0)]
@@ -56,6 +79,19 @@ def test_odd_rows(spark):
     assert [(r.item_id, r.doc_id) for r in got if r.item_id != 1] == [(None, 9)]
 
 
+def test_rare_terms_that_no_document_has(spark):
+    """An item may join frequent terms with ones that are missing from the documents, or from a part of them."""
+    words = [f"w{n}" for n in range(search.FREQUENT_TERMS + 50)]
+    docs = spark.createDataFrame([(n, " ".join(words), "", 0, 0) for n in range(3)], DOCS)
+    items = spark.createDataFrame([(1, "w0 w1 nowhere", 0), (2, " ".join(words), 0), (3, "nowhere", 0)], ITEMS)
+    con = compare.duckdb.connect()
+    con.register("documents", docs.toPandas())
+    con.register("benchmark", items.toPandas())
+    got = search.search(spark, docs, items)
+    assert compare.diff(got, con, search_sql.BENCHMARK_MATCHES_SQL) is None
+    assert {(r.item_id, r.doc_id) for r in got.collect()} == {(item, doc) for item in (1, 2) for doc in range(3)}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a", "", 0, 0)], DOCS), spark.createDataFrame([(1, "a", 0)], ITEMS)
     assert search.search(spark, docs.limit(0), items).count() == 0
