op5_embeddings: compare back links in lists of their own length

Symptom: Building the neighbour graphs took two thirds of the task time of linking vectors, most of it in Python.
Evidence: Every list that got a back link was pruned at 32 columns, 15 of them blank on average, and a third of these lists got no new link at all.
Fix: Lists with up to eight links are pruned apart at 24 columns, and in the second pass only if a link is new to them. The graphs are the same bit for bit.
Effect: at 0.6 GB of input CPU 486 -> 422 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7462 -> 5346 s, shuffle 5.04 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 324 -> 221 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 400 -> 382 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -91,7 +91,7 @@ def build(vectors: np.ndarray, degree: int = DEGREE, seed: int = 0, block: int =
     """The neighbour lists: from random ones, each row's is replaced with what a search for it meets."""
     count, rng = len(vectors), np.random.default_rng(seed)
     near, start = rng.integers(0, count, (count, degree)), medoid(vectors)
-    for _ in range(2):
+    for pruned in (False, True):  # after the first pass every list has been pruned
         order = rng.permutation(count)
         for at in range(0, count, block):
             own = order[at:at + block]
@@ -103,9 +103,13 @@ def build(vectors: np.ndarray, degree: int = DEGREE, seed: int = 0, block: int =
             source, target = source[by_target], target[by_target]
             nodes, first, sizes = np.unique(target, return_index=True, return_counts=True)
             for low in range(0, sizes.max(initial=0), degree):  # back links, a bounded number at a time
-                some = sizes > low
-                place = first[some, None] + low + np.arange(degree)
-                inside = low + np.arange(degree) < sizes[some, None]
-                back = np.where(inside, source[np.minimum(place, len(source) - 1)], -1)
-                near[nodes[some]] = prune(vectors, nodes[some], _merged(back, near[nodes[some]]), degree)
+                few = sizes <= low + degree // 2  # most rows: compared apart, with half the room for links
+                for some, room in ((sizes > low) & few, degree // 2), (~few, degree):
+                    to, place = nodes[some], first[some, None] + low + np.arange(room)
+                    inside = low + np.arange(room) < sizes[some, None]
+                    back = np.where(inside, source[np.minimum(place, len(source) - 1)], -1)
+                    if pruned:  # such a list stays the same unless a link is new to it
+                        new = (inside & (back[:, :, None] != near[to][:, None, :]).all(2)).any(1)
+                        to, back = to[new], back[new]
+                    near[to] = prune(vectors, to, _merged(back, near[to]), degree)
     return near
