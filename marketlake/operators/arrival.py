late_action_rows: aggregate the timed rows once for all watermark levels

Symptom: Tagging action rows with their watermark read the stored rows four times for one output.
Evidence: The maxima of minutes, seconds and milliseconds start from the same aggregation, but joins added other null filters to each, so Spark scanned and shuffled the rows three times for them.
Fix: Rows without an arrival time, which these joins leave out anyway, are filtered first; all levels then reuse one shuffle. The other event-time queries share this step.
Effect: at 1 GB of input CPU 760 -> 569 s, shuffle 3.03 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.70 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3019 -> 2351 s, shuffle 17.74 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 16.70 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 676 -> 583 s, shuffle 3.03 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.70 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -63,6 +63,9 @@ def max_before(df: DataFrame, order_col: str, values: Mapping[str, Column],
     t = epoch_micros(df, order_col)
     staged = df.select("*", t.alias("_t"), *[values[n].alias(f"_v{i}") for i, n in enumerate(names)])
     staged = staged.select("*", *[_bucket(F.col("_t"), w).alias(b) for w, b in zip(levels_us, buckets)])
+    # The joins below leave out rows without an arrival time. Left out here already, they don't make each
+    # level's plan filter differently, and all levels share one aggregation of the rows.
+    staged = staged.where(" AND ".join(f"{b} IS NOT NULL" for b in buckets))
 
     # maxima per bucket at every level, finest first (each level aggregates the one below)
     level_max = [staged.groupBy(*buckets).agg(*[F.max(f"_v{i}").alias(f"_m{i}") for i in range(k)])]

@@ -110,6 +110,18 @@ def test_upsert_day_by_day_equals_all_at_once_and_rerun(spark):
     assert {r.order_id: r.order_status for r in at_once.collect()} == {1: 1, 2: 0, 3: 2}
 
 
+def test_max_before_aggregates_the_rows_once_for_all_levels(spark, tmp_out):
+    rows = [(dt.datetime(2026, 3, 1, 8, n % 3, n % 5, n * 1000), n) for n in range(40)]
+    rows += [(None, 99), (dt.datetime(2026, 3, 1, 9), None), rows[0]]
+    spark.createDataFrame(rows, "arrived_at timestamp_ntz, v int").write.parquet(f"{tmp_out}/rows")
+    seen = max_before(spark.read.parquet(f"{tmp_out}/rows"), "arrived_at", {"m": F.col("v")})
+    known = [row for row in rows if row[0]]
+    expected = [(t, v, max((w for s, w in known if s < t and w is not None), default=None)) for t, v in known]
+    assert sorted(map(tuple, seen.collect()), key=str) == sorted(expected, key=str)  # without the row that has no time
+    plan = seen._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2  # once for the maxima, once for the rows
+
+
 def test_arrival_micros_ignore_the_session_time_zone(spark):
     from marketlake.operators.arrival import epoch_micros
     df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 56, 52, 345678),), (dt.datetime(1969, 12, 31, 23, 59, 59, 500000),)],
