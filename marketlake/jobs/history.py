@@ -87,10 +87,12 @@ def load_order_changes(extract: DataFrame, path: str, slot_orders: int = SLOT_OR
     and written again; changes mostly concern recent orders, so most of a long history stays as it is.
     Extracts may come in any order, and loading one twice changes nothing.
     """
-    slot = F.expr(f"order_id div {slot_orders}").alias("slot")
-    slots = [row.slot for row in extract.where("order_id IS NOT NULL").select(slot).distinct().collect()]
-    table = extract.sparkSession.read.schema(HISTORY_SCHEMA).parquet(path)
-    merged = h.with_late_changes(table.where(F.col("slot").isin(slots)), h.dated_changes(extract))
+    spark, slot = extract.sparkSession, F.expr(f"order_id div {slot_orders}").alias("slot")
+    # Stored once, as the slots, both joins with the history and the new versions all read the changes.
+    changes = store(h.dated_changes(extract), fresh_dir(spark, "order_changes"))
+    slots = [row.slot for row in changes.select(slot).distinct().collect()]
+    table = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    merged = h.with_late_changes(table.where(F.col("slot").isin(slots)), changes)
     return store(merged.select("*", slot), path, ["slot"], dynamic=True).drop("slot")
 
 

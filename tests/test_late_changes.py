@@ -36,3 +36,18 @@ def test_other_orders_stay_as_stored(spark, tmp_out):
     history.load_order_changes(orders.where(f"order_id = {changed}"), path, slot_orders=5)
     slots = {name.split("slot=")[1].split("/")[0] for name in before ^ files()}
     assert slots == {str(changed // 5)} and len(before) > 1
+
+
+def test_an_extract_is_read_once(spark, tmp_out, monkeypatch):
+    rows = "(1, 5, DATE'2026-03-01'), (1, 6, NULL), (NULL, 7, DATE'2026-03-01'), (2, 8, DATE'2026-03-02'), (2, 8, DATE'2026-03-02')"
+    orders = spark.sql(f"""SELECT CAST(id AS BIGINT) AS order_id, CAST(day AS TIMESTAMP_NTZ) AS order_date, 3L AS user_id,
+        CAST(money AS DECIMAL(18,2)) AS order_money, 1 AS order_type, 1 AS order_status, CAST(NULL AS BIGINT) AS pay_id,
+        CAST(day AS TIMESTAMP_NTZ) AS update_time FROM VALUES {rows} AS t(id, money, day)""")
+    orders.write.parquet(f"{tmp_out}/extract")
+    merge, read = history.h.with_late_changes, []
+    monkeypatch.setattr(history.h, "with_late_changes", lambda table, changes: read.extend(changes.inputFiles()) or merge(table, changes))
+    history.new_order_history(spark, f"{tmp_out}/history")
+    stored = history.load_order_changes(spark.read.parquet(f"{tmp_out}/extract"), f"{tmp_out}/history")
+    assert sorted((r.order_id, int(r.order_money), str(r.start_time)) for r in stored.collect()) == [
+        (1, 5, "2026-03-01"), (1, 6, "None"), (2, 8, "2026-03-02")]
+    assert read and not any(f"{tmp_out}/extract" in name for name in read)
